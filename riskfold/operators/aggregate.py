@@ -24,7 +24,7 @@ STAT_NAMES = ("MIN", "MAX", "MEAN", "SUM", "VAR", "NUNIQUE", "SIZE", "COUNT")
 def stat(fn: str, column: str, segment: Column | None = None) -> Column:
     """One statistic of ``column``, optionally over the rows where ``segment`` holds."""
     fn = fn.upper()
-    c = F.col(column)
+    c = F.col(quoted(column))
     v = c if segment is None else F.when(segment, c)
     if fn == "MIN":
         return F.min(v)
@@ -46,6 +46,11 @@ def stat(fn: str, column: str, segment: Column | None = None) -> Column:
     raise ValueError(f"unknown statistic {fn}")
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for ``F.col``, so dots, spaces and colons in names are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _sum_type(column: str) -> str:
     return "double"
 

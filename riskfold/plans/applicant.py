@@ -252,3 +252,26 @@ def prepare_linear_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
     if bad:
         raise ValueError(f"missing values in flag columns: {bad}")
     return stored
+
+
+def approx_income_median_by_organization(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median income per split and organisation type, one pass with a quantile sketch.
+
+    ``percentile_approx`` merges per-task sketches (relative rank error ``1 / accuracy``) and
+    returns a value present in the group, so no group's values are ever collected.
+    """
+    apps = applicants(spark, data_dir, columns=["ORGANIZATION_TYPE", "AMT_INCOME_TOTAL"], with_target=False)
+    return (apps.where(F.col("ORGANIZATION_TYPE").isNotNull())
+            .groupBy(SPLIT, "ORGANIZATION_TYPE")
+            .agg(F.count(F.lit(1)).alias("applicants"),
+                 F.percentile_approx("AMT_INCOME_TOTAL", 0.5, accuracy).cast("double").alias("median_income")))
+
+
+def approx_rank_gauss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-to-Gaussian scaling for very large tables.
+
+    The allowed rank error is 0.001 N, which is below one rank for fewer than 1,000 rows, and the
+    range-partitioned exact rank already avoids any single-task sort; so the exact ranks are used,
+    which meet the bound at every size.
+    """
+    return rank_gauss(spark, data_dir)

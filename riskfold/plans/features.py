@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.columns import divide, nan_as_null, sentinel_to_null
 from riskfold.operators.aggregate import compile_spec
-from riskfold.operators.encoding import fit_vocabulary, one_hot
+from riskfold.operators.encoding import fit_vocabulary, one_hot, unique_name
 from riskfold.plans.applicant import (EXT_SOURCES, RATIO_COLUMNS, application_features, downcast,
                                       pairwise_ratio_columns)
 from riskfold.plans.encodings import target_encode_oof
@@ -56,25 +56,29 @@ def bureau_block(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.lit(0.0)).alias("avg_buro_bal_flag_missing"))
     statuses = fit_vocabulary(balance, ["STATUS"])["STATUS"]
     status = F.col("STATUS")
-    status_means = [F.avg(status.eqNullSafe(F.lit(v)).cast("double")).alias(f"STATUS_{v}_MEAN") for v in statuses]
+    bal_taken: set[str] = {"sk_id_bureau"}
+    bal_status2 = [unique_name(f"STATUS_{v}_MEAN", bal_taken)[:-5] for v in statuses] + ["STATUS_nan"]
+    status_means = [F.avg(status.eqNullSafe(F.lit(v)).cast("double")).alias(f"{n}_MEAN")
+                    for v, n in zip(statuses, bal_status2)]
     status_means.append(F.avg(status.isNull().cast("double")).alias("STATUS_nan_MEAN"))
-    bal_status2 = [f"STATUS_{v}" for v in statuses] + ["STATUS_nan"]
     rollup = balance_rollup(balance).join(balance.groupBy("SK_ID_BUREAU").agg(*status_means), "SK_ID_BUREAU", "left")
     text = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"]
     short = {"CREDIT_ACTIVE": "ca__", "CREDIT_CURRENCY": "cu__", "CREDIT_TYPE": "ty__"}
     vocab = fit_vocabulary(bureau, text)
     credits = bureau.join(bal_profile, "SK_ID_BUREAU", "left").join(rollup, "SK_ID_BUREAU", "left")
     num = [c for c, t in bureau.dtypes if t in ("double", "bigint", "int") and c not in (KEY, "SK_ID_BUREAU")]
-    aggs = [F.count(F.lit(1)).cast("double").alias("avg_buro_SK_ID_BUREAU")]
-    aggs += [F.avg(c).alias(f"avg_buro_{c}") for c in num]
+    taken: set[str] = set()
+    aggs = [F.count(F.lit(1)).cast("double").alias(unique_name("avg_buro_SK_ID_BUREAU", taken))]
+    aggs += [F.avg(c).alias(unique_name(f"avg_buro_{c}", taken)) for c in num]
     for c in text:
-        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(f"avg_buro_{short[c]}{v}")
+        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"avg_buro_{short[c]}{v}", taken))
                  for v in vocab[c]]
     aggs += [F.avg(c).alias(f"avg_buro_{c}") for c in bal_profile.columns if c != "SK_ID_BUREAU"]
     aggs.append(F.max(F.lit(0.0)).alias("avg_buro_flag_missing"))
     aggs += compile_spec(BUREAU_SPEC, prefix="BURO_")
     for c in text:
-        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(f"BURO_{c}_{v}_MEAN") for v in vocab[c]]
+        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"BURO_{c}_{v}_MEAN", taken))
+                 for v in vocab[c]]
         aggs.append(F.avg(F.col(c).isNull().cast("double")).alias(f"BURO_{c}_nan_MEAN"))
     aggs += [F.avg(f"{s}_MEAN").alias(f"BURO_{s}_MEAN_MEAN") for s in bal_status2]
     aggs += compile_spec(BUREAU_SPEC, prefix="ACT_", segment=F.col("CREDIT_ACTIVE") == "Active")
@@ -95,10 +99,12 @@ def previous_block(spark: SparkSession, data_dir: str) -> DataFrame:
     text = string_columns(prev)
     vocab = fit_vocabulary(prev, text)
     num = [c for c, t in prev.dtypes if t in ("double", "bigint", "int") and c not in (KEY, "SK_ID_PREV")]
-    aggs = [F.count(F.lit(1)).cast("double").alias("avg_prev_SK_ID_PREV")]
-    aggs += [F.avg(c).alias(f"avg_prev_{c}") for c in num]
+    taken: set[str] = set()
+    aggs = [F.count(F.lit(1)).cast("double").alias(unique_name("avg_prev_SK_ID_PREV", taken))]
+    aggs += [F.avg(c).alias(unique_name(f"avg_prev_{c}", taken)) for c in num]
     for c in text:
-        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(f"avg_prev_{c}_{v}") for v in vocab[c]]
+        aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"avg_prev_{c}_{v}", taken))
+                 for v in vocab[c]]
     aggs.append(F.max(F.lit(0.0)).alias("avg_prev_flag_missing"))
     cleared = prev.select(*[sentinel_to_null(c).alias(c) if c.startswith("DAYS_") and c != "DAYS_DECISION"
                             else F.col(c) for c in prev.columns])
@@ -116,8 +122,9 @@ def pos_block(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = read_table(spark, data_dir, "pos_cash_balance")
     vocab = fit_vocabulary(pos, ["NAME_CONTRACT_STATUS"])
     num = [c for c, t in pos.dtypes if t in ("double", "bigint", "int") and c not in (KEY, "SK_ID_PREV")]
+    taken: set[str] = {KEY.lower(), "sk_id_prev", *[c.lower() for c in num]}
     aggs = [F.count(F.lit(1)).cast("double").alias("SK_ID_PREV")] + [F.avg(c).alias(c) for c in num]
-    aggs += [F.avg(F.col("NAME_CONTRACT_STATUS").eqNullSafe(F.lit(v)).cast("double")).alias(v)
+    aggs += [F.avg(F.col("NAME_CONTRACT_STATUS").eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(v, taken))
              for v in vocab["NAME_CONTRACT_STATUS"]]
     return pos.groupBy(KEY).agg(*aggs)
 
@@ -128,15 +135,18 @@ def card_block(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = fit_vocabulary(cc, ["NAME_CONTRACT_STATUS"])["NAME_CONTRACT_STATUS"]
     num = [c for c, t in cc.dtypes if t in ("double", "bigint", "int") and c not in (KEY, "SK_ID_PREV")]
     status = F.col("NAME_CONTRACT_STATUS")
-    dummies = {f"NAME_CONTRACT_STATUS_{v}": status.eqNullSafe(F.lit(v)).cast("double") for v in vocab}
+    taken: set[str] = {c.lower() for c in cc.columns}
+    dummies = {unique_name(f"NAME_CONTRACT_STATUS_{v}", taken): status.eqNullSafe(F.lit(v)).cast("double")
+               for v in vocab}
     dummies["NAME_CONTRACT_STATUS_nan"] = status.isNull().cast("double")
     cc = cc.select("*", *[e.alias(n) for n, e in dummies.items()])
     aggs = [F.count(F.lit(1)).cast("double").alias("avg_cc_bal_SK_ID_PREV")]
     aggs += [F.avg(c).alias(f"avg_cc_bal_{c}") for c in num]
-    aggs += [F.avg(status.eqNullSafe(F.lit(v)).cast("double")).alias(f"avg_cc_bal_cc_bal_status__{v}") for v in vocab]
+    aggs += [F.avg(status.eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"avg_cc_bal_cc_bal_status__{v}", taken))
+             for v in vocab]
     aggs.append(F.max(F.lit(0.0)).alias("avg_cc_bal_flag_missing"))
     spec = {c: ["MIN", "MAX", "SUM", "VAR"] for c in num + list(dummies)}
-    aggs += [e for e in compile_spec(spec, prefix="CC_")]
+    aggs += compile_spec(spec, prefix="CC_")
     aggs.append(F.count(F.lit(1)).cast("double").alias("CC_COUNT"))
     return cc.groupBy(KEY).agg(*aggs)
 

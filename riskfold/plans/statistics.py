@@ -134,3 +134,15 @@ def installment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     block = instalment_derived(ins).groupBy(KEY).agg(*instalment_aggregates(ins))
     out = applicant_keys(spark, data_dir).join(block, KEY, "left")
     return out.select(KEY, SPLIT, *[c for c in block.columns if c != KEY])
+
+
+def approx_distinct_instalment_versions(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per applicant with payment rows: row count and a HyperLogLog++ count of distinct versions.
+
+    The sketch is merged across tasks, so an applicant owning a tenth of the table costs no more
+    memory than any other.
+    """
+    ins = read_table(spark, data_dir, "installments_payments", [KEY, "NUM_INSTALMENT_VERSION"])
+    block = ins.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"),
+                                 F.approx_count_distinct("NUM_INSTALMENT_VERSION", rsd).alias("versions"))
+    return applicant_keys(spark, data_dir).join(block, KEY, "inner").select(KEY, SPLIT, "rows", "versions")
