@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import divide, nan_as_null, sentinel_to_null
+from riskfold.functions.columns import divide, sentinel_to_null
 from riskfold.operators.aggregate import compile_spec
 from riskfold.operators.encoding import fit_vocabulary, one_hot, unique_name
 from riskfold.plans.applicant import (EXT_SOURCES, RATIO_COLUMNS, application_features, downcast,
@@ -28,33 +28,18 @@ from riskfold.sources.tables import KEY, SPLIT, read_table, stack_splits, string
 PRUNE_LIST = Path(__file__).with_name("pruned_features.txt")
 
 
-def _avg_all(df: DataFrame, key: str, prefix: str, exclude: tuple[str, ...] = ()) -> list[Column]:
-    return [nan_as_null(F.avg(F.col(f"`{c}`").cast("double"))).alias(f"{prefix}{c}")
-            for c in df.columns if c != key and c not in exclude]
-
-
-def _dummies(df: DataFrame, columns: list[str], prefix_of) -> tuple[DataFrame, list[str]]:
-    vocab = fit_vocabulary(df, columns)
-    encoded = df
-    names: list[str] = []
-    for c in columns:
-        encoded, new = one_hot(encoded, [c], vocabulary={c: vocab[c]}, prefix=prefix_of(c))
-        names += new
-    return encoded, names
-
-
 def bureau_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau and balance features per applicant: mean profile, category means, BURO/ACT/CLS statistics."""
     bureau = read_table(spark, data_dir, "bureau")
     balance = read_table(spark, data_dir, "bureau_balance")
     # Per credit: balance mean profile and rollup of months and statuses.
-    bal, bal_status = _dummies(balance, ["STATUS"], lambda c: "buro_bal_status_")
+    statuses = fit_vocabulary(balance, ["STATUS"])["STATUS"]
+    bal, bal_status = one_hot(balance, ["STATUS"], vocabulary={"STATUS": statuses}, prefix="buro_bal_status_")
     bal_profile = bal.groupBy("SK_ID_BUREAU").agg(
         F.avg(F.col("MONTHS_BALANCE").cast("double")).alias("avg_buro_bal_MONTHS_BALANCE"),
         *[F.avg(F.col(f"`{s}`").cast("double")).alias(f"avg_buro_bal_{s}") for s in bal_status],
         F.count("MONTHS_BALANCE").cast("double").alias("avg_buro_bal_buro_count"),
         F.max(F.lit(0.0)).alias("avg_buro_bal_flag_missing"))
-    statuses = fit_vocabulary(balance, ["STATUS"])["STATUS"]
     status = F.col("STATUS")
     bal_taken: set[str] = {"sk_id_bureau"}
     bal_status2 = [unique_name(f"STATUS_{v}_MEAN", bal_taken)[:-5] for v in statuses] + ["STATUS_nan"]
