@@ -26,6 +26,14 @@ from riskfold.session import ensure_checkpoint_dir
 _PID, _MONO, _N, _FIRST, _BEFORE, _TOTAL = "_rk_pid", "_rk_mono", "_rk_n", "_rk_first", "_rk_before", "_rk_total"
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Slices for the range shuffle: at least the shuffle-partition setting, and at least as many
+    as the input has partitions, so slice size follows the data size (file splits are sized by
+    ``spark.sql.files.maxPartitionBytes``) rather than staying fixed as the data grows."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def _as_sort(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
@@ -40,7 +48,7 @@ def exact_positions(df: DataFrame, partition_by: list[str], order_by: list, name
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or range_partitions(df)
     sort_exprs = [F.col(c).asc_nulls_last() for c in partition_by] + [_as_sort(c) for c in order_by]
     ranged = (df.repartitionByRange(parts, *sort_exprs)
               .sortWithinPartitions(*sort_exprs)
