@@ -21,7 +21,7 @@ from riskfold.operators.encoding import fit_vocabulary, one_hot, unique_name
 from riskfold.plans.applicant import (EXT_SOURCES, RATIO_COLUMNS, application_features, downcast,
                                       pairwise_ratio_columns)
 from riskfold.plans.encodings import target_encode_oof
-from riskfold.plans.statistics import BUREAU_SPEC, INSTALMENT_SPEC, PREVIOUS_SPEC, balance_rollup, instalment_derived
+from riskfold.plans.statistics import BUREAU_SPEC, INSTALMENT_SPEC, PREVIOUS_SPEC, instalment_derived
 from riskfold.session import job_folder
 from riskfold.sources.tables import KEY, SPLIT, read_table, stack_splits, string_columns
 
@@ -34,23 +34,30 @@ def bureau_block(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = read_table(spark, data_dir, "bureau_balance")
     # Per credit: balance mean profile and rollup of months and statuses.
     statuses = fit_vocabulary(balance, ["STATUS"])["STATUS"]
-    bal, bal_status = one_hot(balance, ["STATUS"], vocabulary={"STATUS": statuses}, prefix="buro_bal_status_")
-    bal_profile = bal.groupBy("SK_ID_BUREAU").agg(
-        F.avg(F.col("MONTHS_BALANCE").cast("double")).alias("avg_buro_bal_MONTHS_BALANCE"),
-        *[F.avg(F.col(f"`{s}`").cast("double")).alias(f"avg_buro_bal_{s}") for s in bal_status],
-        F.count("MONTHS_BALANCE").cast("double").alias("avg_buro_bal_buro_count"),
-        F.max(F.lit(0.0)).alias("avg_buro_bal_flag_missing"))
+    bal, bal_status = one_hot(balance, ["STATUS"], vocabulary={"STATUS": statuses}, prefix="buro_bal_status_",
+                              keep_original=True)
     status = F.col("STATUS")
     bal_taken: set[str] = {"sk_id_bureau"}
     bal_status2 = [unique_name(f"STATUS_{v}_MEAN", bal_taken)[:-5] for v in statuses] + ["STATUS_nan"]
     status_means = [F.avg(status.eqNullSafe(F.lit(v)).cast("double")).alias(f"{n}_MEAN")
                     for v, n in zip(statuses, bal_status2)]
     status_means.append(F.avg(status.isNull().cast("double")).alias("STATUS_nan_MEAN"))
-    rollup = balance_rollup(balance).join(balance.groupBy("SK_ID_BUREAU").agg(*status_means), "SK_ID_BUREAU", "left")
+    profile_cols = ["avg_buro_bal_MONTHS_BALANCE", *[f"avg_buro_bal_{s}" for s in bal_status],
+                    "avg_buro_bal_buro_count", "avg_buro_bal_flag_missing"]
+    # One aggregation of the balance table per credit: mean profile, month range and status means.
+    per_credit = bal.groupBy("SK_ID_BUREAU").agg(
+        F.avg(F.col("MONTHS_BALANCE").cast("double")).alias("avg_buro_bal_MONTHS_BALANCE"),
+        *[F.avg(F.col(f"`{s}`").cast("double")).alias(f"avg_buro_bal_{s}") for s in bal_status],
+        F.count("MONTHS_BALANCE").cast("double").alias("avg_buro_bal_buro_count"),
+        F.max(F.lit(0.0)).alias("avg_buro_bal_flag_missing"),
+        F.min("MONTHS_BALANCE").cast("double").alias("MONTHS_BALANCE_MIN"),
+        F.max("MONTHS_BALANCE").cast("double").alias("MONTHS_BALANCE_MAX"),
+        F.count(F.lit(1)).cast("double").alias("MONTHS_BALANCE_SIZE"),
+        *status_means)
     text = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"]
     short = {"CREDIT_ACTIVE": "ca__", "CREDIT_CURRENCY": "cu__", "CREDIT_TYPE": "ty__"}
     vocab = fit_vocabulary(bureau, text)
-    credits = bureau.join(bal_profile, "SK_ID_BUREAU", "left").join(rollup, "SK_ID_BUREAU", "left")
+    credits = bureau.join(per_credit, "SK_ID_BUREAU", "left")
     num = [c for c, t in bureau.dtypes if t in ("double", "bigint", "int") and c not in (KEY, "SK_ID_BUREAU")]
     taken: set[str] = set()
     aggs = [F.count(F.lit(1)).cast("double").alias(unique_name("avg_buro_SK_ID_BUREAU", taken))]
@@ -58,7 +65,7 @@ def bureau_block(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in text:
         aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"avg_buro_{short[c]}{v}", taken))
                  for v in vocab[c]]
-    aggs += [F.avg(c).alias(f"avg_buro_{c}") for c in bal_profile.columns if c != "SK_ID_BUREAU"]
+    aggs += [F.avg(c).alias(f"avg_buro_{c}") for c in profile_cols]
     aggs.append(F.max(F.lit(0.0)).alias("avg_buro_flag_missing"))
     aggs += compile_spec(BUREAU_SPEC, prefix="BURO_")
     for c in text:
@@ -91,15 +98,12 @@ def previous_block(spark: SparkSession, data_dir: str) -> DataFrame:
         aggs += [F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("double")).alias(unique_name(f"avg_prev_{c}_{v}", taken))
                  for v in vocab[c]]
     aggs.append(F.max(F.lit(0.0)).alias("avg_prev_flag_missing"))
-    cleared = prev.select(*[sentinel_to_null(c).alias(c) if c.startswith("DAYS_") and c != "DAYS_DECISION"
-                            else F.col(c) for c in prev.columns])
-    cleared = cleared.withColumn("APP_CREDIT_PERC", divide("AMT_APPLICATION", "AMT_CREDIT"))
-    stats = compile_spec(PREVIOUS_SPEC, prefix="PREV_")
-    stats += compile_spec(PREVIOUS_SPEC, prefix="APR_", segment=F.col("NAME_CONTRACT_STATUS") == "Approved")
-    stats += compile_spec(PREVIOUS_SPEC, prefix="REF_", segment=F.col("NAME_CONTRACT_STATUS") == "Refused")
-    # Means use the stored values; the statistics use the cleared day columns.
-    means = prev.groupBy(KEY).agg(*aggs)
-    return means.join(cleared.groupBy(KEY).agg(*stats), KEY, "left")
+    # The statistic columns hold no sentinel day column, so means and statistics share one pass.
+    prev = prev.withColumn("APP_CREDIT_PERC", divide("AMT_APPLICATION", "AMT_CREDIT"))
+    aggs += compile_spec(PREVIOUS_SPEC, prefix="PREV_")
+    aggs += compile_spec(PREVIOUS_SPEC, prefix="APR_", segment=F.col("NAME_CONTRACT_STATUS") == "Approved")
+    aggs += compile_spec(PREVIOUS_SPEC, prefix="REF_", segment=F.col("NAME_CONTRACT_STATUS") == "Refused")
+    return prev.groupBy(KEY).agg(*aggs)
 
 
 def pos_block(spark: SparkSession, data_dir: str) -> DataFrame:
