@@ -37,13 +37,10 @@ INGEST_REFERENCES = {
     ("sample_submission", "SK_ID_CURR"): ("application_test",),
 }
 
-# Reference keys that must not be NULL, per table.
-REFERENCE_KEYS = {
-    "bureau": ["SK_ID_CURR"], "bureau_balance": ["SK_ID_BUREAU"], "previous_application": ["SK_ID_CURR"],
-    "pos_cash_balance": ["SK_ID_CURR", "SK_ID_PREV"], "credit_card_balance": ["SK_ID_CURR", "SK_ID_PREV"],
-    "installments_payments": ["SK_ID_CURR", "SK_ID_PREV"], "outside_preds_valid": ["SK_ID_CURR"],
-    "outside_preds_test": ["SK_ID_CURR"],
-}
+# Reference keys that must not be NULL, per table: the columns of the checked references.
+REFERENCE_KEYS = {}
+for (_table, _column) in INGEST_REFERENCES:
+    REFERENCE_KEYS.setdefault(_table, []).append(_column)
 
 
 def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,7 +82,8 @@ def validate(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     if own:
         reasons.append(F.when(F.col(own).isNull(), F.lit(f"null {own}")))
     for ref in REFERENCE_KEYS.get(name, []):
-        reasons.append(F.when(F.col(ref).isNull(), F.lit(f"null {ref}")))
+        if ref != own:
+            reasons.append(F.when(F.col(ref).isNull(), F.lit(f"null {ref}")))
     for i, ((table, column), parents) in enumerate(INGEST_REFERENCES.items()):
         if table != name:
             continue
