@@ -23,6 +23,7 @@ from riskfold.plans.applicant import (EXT_SOURCES, RATIO_COLUMNS, application_fe
 from riskfold.plans.encodings import target_encode_oof
 from riskfold.plans.statistics import BUREAU_SPEC, INSTALMENT_SPEC, PREVIOUS_SPEC, instalment_derived
 from riskfold.session import job_folder
+from riskfold.sources.files import with_roles
 from riskfold.sources.tables import KEY, SPLIT, read_table, stack_splits, string_columns
 
 PRUNE_LIST = Path(__file__).with_name("pruned_features.txt")
@@ -203,10 +204,14 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, prune and downcast the feature table of both splits and write it for the models.
 
-    The key, split and label stay on every row; the written table is read back so later jobs
-    start from storage rather than from the whole join plan.
+    The key, split and label stay on every row and every column carries its role (key, split,
+    label, flag, feature) as field metadata; the written table is read back so later jobs start
+    from storage rather than from the whole join plan.
     """
     table = downcast(prune_features(spark, data_dir), keep=(KEY,))
+    roles = {c: ("key" if c == KEY else "split" if c == SPLIT else "label" if c == "TARGET"
+                 else "flag" if "flag" in c.lower() else "feature") for c in table.columns}
+    table = with_roles(table, roles)
     path = job_folder(spark, "feature_table", out_dir)
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
