@@ -119,3 +119,31 @@ def test_target_encoding_ignores_own_label(spark, sf001):
         others = [labels[o["SK_ID_CURR"]] for o in all_rows
                   if o["category"] == r["category"] and o["fold"] != r["fold"]]
         assert r["target_mean"] == pytest.approx(sum(others) / len(others))
+
+
+def test_approximate_median_is_within_one_percent_of_the_middle(spark, sf001):
+    approx = {(r["split"], r["ORGANIZATION_TYPE"]): r for r in
+              applicant.approx_income_median_by_organization(spark, sf001).collect()}
+    rows = applicant.applicants(spark, sf001, columns=["ORGANIZATION_TYPE", "AMT_INCOME_TOTAL"],
+                                with_target=False).collect()
+    for (split, org), r in approx.items():
+        vals = [x["AMT_INCOME_TOTAL"] for x in rows if x["split"] == split and x["ORGANIZATION_TYPE"] == org
+                and x["AMT_INCOME_TOTAL"] is not None]
+        assert r["applicants"] == sum(1 for x in rows if x["split"] == split and x["ORGANIZATION_TYPE"] == org)
+        if not vals:
+            assert r["median_income"] is None
+            continue
+        m, n = r["median_income"], len(vals)
+        assert m in vals
+        assert sum(v <= m for v in vals) >= 0.49 * n and sum(v >= m for v in vals) >= 0.49 * n
+
+
+def test_approximate_distinct_versions_within_five_percent(spark, sf001):
+    from riskfold.plans import statistics
+    approx = {r["SK_ID_CURR"]: r for r in statistics.approx_distinct_instalment_versions(spark, sf001).collect()}
+    exact = {r["SK_ID_CURR"]: r for r in statistics.installment_stats(spark, sf001).collect()}
+    for k, r in approx.items():
+        e = exact[k]["INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE"]
+        assert r["rows"] == exact[k]["INSTAL_COUNT"]
+        assert abs(r["versions"] - e) <= -(-0.05 * e // 1)
+        assert (r["versions"] == 0) == (e == 0)
