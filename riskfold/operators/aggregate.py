@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.columns import nan_as_null
 
-STAT_NAMES = ("MIN", "MAX", "MEAN", "SUM", "VAR", "NUNIQUE", "SIZE", "COUNT")
-
-
 def stat(fn: str, column: str, segment: Column | None = None) -> Column:
     """One statistic of ``column``, optionally over the rows where ``segment`` holds."""
     fn = fn.upper()
@@ -34,7 +31,7 @@ def stat(fn: str, column: str, segment: Column | None = None) -> Column:
         return nan_as_null(F.avg(v.cast("double")))
     if fn == "SUM":
         has_rows = F.lit(True) if segment is None else F.count_if(segment) > 0
-        return F.when(has_rows, nan_as_null(F.coalesce(F.sum(v), F.lit(0).cast(_sum_type(column)))))
+        return F.when(has_rows, nan_as_null(F.coalesce(F.sum(v), F.lit(0.0))))
     if fn == "VAR":
         return nan_as_null(F.var_samp(v.cast("double")))
     if fn == "NUNIQUE":
@@ -51,10 +48,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sum_type(column: str) -> str:
-    return "double"
-
-
 def compile_spec(spec: dict[str, list[str]], prefix: str = "", segment: Column | None = None,
                  cast: str | None = "double") -> list[Column]:
     """``{column: [stat, ...]}`` to aliased aggregate columns named ``<prefix><column>_<STAT>``."""

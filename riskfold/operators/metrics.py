@@ -10,7 +10,6 @@ counts, pairs inside a bucket counting one half.
 from __future__ import annotations
 
 import json
-import math
 
 import numpy as np
 import pandas as pd
@@ -120,8 +119,3 @@ def histogram_bin(value: str, lower: float, upper: float, bins: int) -> F.Column
     guess = F.floor((v - F.lit(lower)) * F.lit(float(bins)) / F.lit(span)).cast("int") + 1
     fixed = F.when(v >= edge(guess + 1), guess + 1).when(v < edge(guess), guess - 1).otherwise(guess)
     return F.when((v >= lower) & (v <= upper), F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
-
-
-def sample_error_bound(p: float, cells: int) -> float:
-    """Four standard errors of a Bernoulli share over ``cells`` draws."""
-    return 4.0 * math.sqrt(p * (1.0 - p) / max(cells, 1))

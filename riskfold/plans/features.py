@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.columns import divide, sentinel_to_null
 from riskfold.operators.aggregate import compile_spec
 from riskfold.operators.encoding import fit_vocabulary, one_hot, unique_name
-from riskfold.plans.applicant import (EXT_SOURCES, RATIO_COLUMNS, application_features, downcast,
+from riskfold.plans.applicant import (RATIO_COLUMNS, application_features, downcast,
                                       pairwise_ratio_columns)
 from riskfold.plans.encodings import target_encode_oof
 from riskfold.plans.statistics import BUREAU_SPEC, INSTALMENT_SPEC, PREVIOUS_SPEC, instalment_derived
@@ -216,5 +216,3 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-EXT_COLUMNS = EXT_SOURCES

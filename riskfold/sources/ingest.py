@@ -129,7 +129,3 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return (read_counts.join(written, "table_name", "left").join(quarantined, "table_name", "left")
             .select("table_name", "rows_read", "rows_written",
                     F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined")))
-
-
-def clean_schema(name: str) -> T.StructType:
-    return declared_schema(name)

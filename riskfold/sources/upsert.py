@@ -31,12 +31,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_table_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = 64,
            merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
            bucket_keys: list[str] | None = None) -> None:
