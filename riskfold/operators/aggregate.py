@@ -65,7 +65,7 @@ def unpivot(df: DataFrame, id_cols: list[str], value_cols: list[str], name_col:
             value_col: str = "value", value_type: str | None = None) -> DataFrame:
     """Wide to long: one row per input row and listed column, keeping NULL values."""
     items = [F.struct(F.lit(c).alias(name_col),
-                      (F.col(c).cast(value_type) if value_type else F.col(c)).alias(value_col))
+                      (F.col(quoted(c)).cast(value_type) if value_type else F.col(quoted(c))).alias(value_col))
              for c in value_cols]
     return (df.select(*id_cols, F.explode(F.array(*items)).alias("_u"))
             .select(*id_cols, F.col(f"_u.{name_col}").alias(name_col), F.col(f"_u.{value_col}").alias(value_col)))

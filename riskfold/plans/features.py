@@ -216,3 +216,31 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+def feature_table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per column of the stored feature table: role, type, NULL share over both splits and the
+    exact training AUC against TARGET, to review which features carry signal and which to prune.
+
+    The AUC screen runs on a long ``(column, key, value, TARGET)`` table through the exact rank
+    operator, so every feature is scored in one distributed job.
+    """
+    from riskfold.operators.aggregate import unpivot
+    from riskfold.operators.metrics import exact_auc
+    from riskfold.sources.files import ROLE
+
+    table = build_feature_table(spark, data_dir, out_dir)
+    fields = [f for f in table.schema.fields if f.name not in (KEY, SPLIT, "TARGET")]
+    numeric = [f.name for f in fields if f.dataType.typeName() in ("double", "float", "integer", "long", "short",
+                                                                     "byte")]
+    rows = table.count()
+    nulls = table.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}") for i, f in enumerate(fields)])
+    items = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.metadata.get(ROLE)).alias("role"),
+                               F.lit(f.dataType.simpleString()).alias("type"), F.col(f"_n{i}").alias("nulls"))
+                      for i, f in enumerate(fields)])
+    meta = nulls.select(F.explode(items).alias("_m")).select(
+        "_m.column_name", "_m.role", "_m.type", (F.col("_m.nulls") / F.lit(rows)).alias("null_share"))
+    train = table.where(F.col(SPLIT) == "train").select(KEY, "TARGET", *[F.col(f"`{c}`") for c in numeric])
+    long_df = unpivot(train, [KEY, "TARGET"], numeric, value_type="double")
+    aucs = exact_auc(long_df, ["column_name"], "value", "TARGET", KEY).select("column_name", "auc")
+    return meta.join(aucs, "column_name", "left").select("column_name", "role", "type", "null_share", "auc")

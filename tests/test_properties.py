@@ -147,3 +147,16 @@ def test_approximate_distinct_versions_within_five_percent(spark, sf001):
         assert r["rows"] == exact[k]["INSTAL_COUNT"]
         assert abs(r["versions"] - e) <= -(-0.05 * e // 1)
         assert (r["versions"] == 0) == (e == 0)
+
+
+def test_feature_profile_auc_matches_brute_force(spark, sf0001, scratch_dir):
+    from riskfold.plans import features
+    profile = {r["column_name"]: r for r in features.feature_table_profile(spark, sf0001, f"{scratch_dir}/ft").collect()}
+    table = spark.read.parquet(f"{scratch_dir}/ft").where("split = 'train'").select(
+        "TARGET", "AMT_CREDIT", "`ANNUITY LENGTH`").collect()
+    for name in ("AMT_CREDIT", "ANNUITY LENGTH"):
+        pairs = [(r["TARGET"], r[name]) for r in table if r[name] is not None]
+        truth = _brute_auc([y for y, _ in pairs], [v for _, v in pairs])
+        assert profile[name]["auc"] == pytest.approx(truth, abs=1e-12)
+        assert profile[name]["role"] == "feature"
+    assert profile["buro_flag_missing" if "buro_flag_missing" in profile else "avg_buro_flag_missing"]["role"] == "flag"
