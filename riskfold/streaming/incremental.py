@@ -1,12 +1,13 @@
 """Incremental upkeep of the applicant risk view as applicants and history rows arrive.
 
-State is kept per history table as per-applicant partial aggregates (counts, sums, maxima) of
-each increment, stored in a table bucketed by applicant and keyed by (applicant, increment). An
-increment's partials replace any earlier write of the same increment, so applying it twice -
-after a stop between the state write and its commit marker - counts it once. The risk view rows
-of the applicants an increment touched are then recomputed from all partials of those applicants
-and upserted into the view. A commit marker per increment makes a rerun skip increments already
-applied, so a stopped run resumes from the last committed increment.
+State is kept per history table as one row of partial aggregates (counts, sums, maxima) per
+applicant, stored in a table bucketed by applicant, with the number of the last increment merged
+into it. Merging increment n adds its partials only to rows whose last increment is below n, so
+applying it twice - after a stop between the state write and its commit marker - counts it once,
+and the state stays one row per applicant however many increments arrive. The risk view rows of
+the applicants an increment touched are then recomputed from the state and upserted into the
+view. A commit marker per increment makes a rerun skip increments already applied, so a stopped
+run resumes from the last committed increment.
 """
 
 from __future__ import annotations
@@ -22,10 +23,22 @@ from riskfold.sources.upsert import read_upserted, upsert, table_exists
 _MAX_COLUMNS = {"pos_max_dpd", "card_max_dpd", "card_max_utilisation"}
 
 
-def _combine_partials(parts: DataFrame) -> DataFrame:
-    """Partials of several increments of the same applicants combined into one row per applicant."""
-    cols = [c for c in parts.columns if c not in (KEY, "increment")]
-    return parts.groupBy(KEY).agg(*[(F.max(c) if c in _MAX_COLUMNS else F.sum(c)).alias(c) for c in cols])
+def _merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Add an increment's partials to the stored ones, once: rows already holding it are kept."""
+    cols = [c for c in new.columns if c not in (KEY, "applied")]
+    o, n = old.alias("o"), new.alias("n")
+    joined = o.join(n, F.col(f"o.{KEY}") == F.col(f"n.{KEY}"), "full")
+    has_new = F.col("n.applied").isNotNull()
+    fresh = F.col("o.applied").isNull()
+    already = F.col("o.applied") >= F.col("n.applied")
+    exprs = [F.coalesce(F.col(f"o.{KEY}"), F.col(f"n.{KEY}")).alias(KEY)]
+    for c in cols:
+        a, b = F.col(f"o.`{c}`"), F.col(f"n.`{c}`")
+        both = F.greatest(a, b) if c in _MAX_COLUMNS else a + b
+        exprs.append(F.when(~has_new | (~fresh & already), a).when(fresh, b).otherwise(both).alias(c))
+    exprs.append(F.when(has_new, F.greatest(F.col("o.applied"), F.col("n.applied")))
+                 .otherwise(F.col("o.applied")).alias("applied"))
+    return joined.select(*exprs)
 
 
 def _empty_partials(spark: SparkSession) -> dict[str, DataFrame]:
@@ -65,8 +78,8 @@ def apply_increment(spark: SparkSession, increment: dict[str, DataFrame], out_di
     for t, cols in RISK_INPUTS.items():
         if t not in increment:
             continue
-        partial = _partial_of(spark, t, increment[t].select(*cols)).withColumn("increment", F.lit(number))
-        upsert(partial, f"{out_dir}/state/{t}", [KEY, "increment"], bucket_keys=[KEY])
+        partial = _partial_of(spark, t, increment[t].select(*cols)).withColumn("applied", F.lit(number))
+        upsert(partial, f"{out_dir}/state/{t}", [KEY], merge=_merge_partials)
         touched.append(partial.select(KEY))
     if not touched:
         return
@@ -97,8 +110,8 @@ def _view_rows(spark: SparkSession, out_dir: str, keys: DataFrame) -> DataFrame:
     apps = _state(spark, out_dir, "applicants", apps_empty).join(keys, KEY, "left_semi")
     out = apps
     for t in RISK_INPUTS:
-        parts = _state(spark, out_dir, t, empties[t].withColumn("increment", F.lit(0))).join(keys, KEY, "left_semi")
-        out = out.join(_combine_partials(parts), KEY, "left")
+        state = _state(spark, out_dir, t, empties[t].withColumn("applied", F.lit(0)))
+        out = out.join(state.join(keys, KEY, "left_semi").drop("applied"), KEY, "left")
     out = (out.withColumn("prev_refused_share", F.col("prev_refused") / F.col("prev_count"))
            .withColumn("inst_late_share", F.col("inst_late") / F.col("inst_rows")))
     return out.select(KEY, SPLIT, *RISK_COLUMNS)

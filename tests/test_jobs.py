@@ -123,6 +123,8 @@ def test_incremental_view_equals_batch_and_resumes(spark, sf0001, scratch_dir):
     tables = {t: read_table(spark, sf0001, t) for t in incremental.INCREMENT_TABLES}
     incs = [{t: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == i) for t, df in tables.items()} for i in (0, 1)]
     out = f"{scratch_dir}/view"
+    # A stop after the first increment's state was written but before its commit marker.
+    incremental.apply_increment(spark, incs[0], out, 0)
     incremental.run_increments(spark, incs[:1], out)
     view = incremental.run_increments(spark, incs, out)
     # Running again applies nothing twice.
