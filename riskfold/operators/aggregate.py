@@ -87,3 +87,15 @@ def attach(parent: DataFrame, block: DataFrame, key: str | list[str]) -> DataFra
 def missing_flag(marker: str) -> Column:
     """1 where a left join found no block row (``marker`` NULL), else 0."""
     return F.when(F.col(marker).isNull(), F.lit(1)).otherwise(F.lit(0))
+
+
+def attach_group_count(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """Put on every row the number of non-NULL ``column`` values of its ``key`` group.
+
+    The counts are aggregated (partial aggregation first) and joined back by key instead of a
+    window over the key, which would put every row of a large group in one task; the join of a
+    large group is split by adaptive execution's skew handling. Inside a per-key rollup the
+    count of the group is simply ``count(column)``.
+    """
+    counts = df.groupBy(key).agg(F.count(quoted(column)).alias(name))
+    return df.join(counts, key, "left")

@@ -107,3 +107,10 @@ def test_histogram_bins(spark):
     df = spark.createDataFrame([(0.005,), (0.005,), (0.5,), (0.7,), (0.29,), (0.0,)], "v double")
     got = [r[0] for r in df.select(histogram_bin("v", 0.0, 0.5, 50)).collect()]
     assert got == [1, 1, 50, None, 30, 1]
+
+
+def test_group_count_on_every_row(spark):
+    from riskfold.operators.aggregate import attach_group_count
+    df = spark.createDataFrame([(1, 10.0), (1, None), (1, 3.0), (2, None), (3, 5.0)], "k long, v double")
+    got = sorted((r["k"], r["v"], r["n"]) for r in attach_group_count(df, "k", "v", "n").collect())
+    assert [(k, n) for k, _, n in got] == [(1, 2), (1, 2), (1, 2), (2, 0), (3, 1)]
