@@ -112,5 +112,5 @@ def test_histogram_bins(spark):
 def test_group_count_on_every_row(spark):
     from riskfold.operators.aggregate import attach_group_count
     df = spark.createDataFrame([(1, 10.0), (1, None), (1, 3.0), (2, None), (3, 5.0)], "k long, v double")
-    got = sorted((r["k"], r["v"], r["n"]) for r in attach_group_count(df, "k", "v", "n").collect())
-    assert [(k, n) for k, _, n in got] == [(1, 2), (1, 2), (1, 2), (2, 0), (3, 1)]
+    got = sorted((r["k"], r["n"]) for r in attach_group_count(df, "k", "v", "n").collect())
+    assert got == [(1, 2), (1, 2), (1, 2), (2, 0), (3, 1)]
