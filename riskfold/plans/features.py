@@ -10,6 +10,7 @@ accumulated side keeps its partitioning. Column names follow the recipe's naming
 
 from __future__ import annotations
 
+from itertools import combinations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.columns import divide, sentinel_to_null
 from riskfold.operators.aggregate import compile_spec
 from riskfold.operators.encoding import fit_vocabulary, one_hot, unique_name
-from riskfold.plans.applicant import (RATIO_COLUMNS, application_features, downcast,
-                                      pairwise_ratio_columns)
+from riskfold.plans.applicant import RATIO_COLUMNS, application_features, downcast
 from riskfold.plans.encodings import target_encode_oof
 from riskfold.plans.statistics import BUREAU_SPEC, INSTALMENT_SPEC, PREVIOUS_SPEC, instalment_derived
 from riskfold.session import job_folder
@@ -175,12 +175,16 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
                   card_block(spark, data_dir), instalment_block(spark, data_dir), feats,
                   target_mean_block(spark, data_dir)):
         out = out.join(block, KEY, "left")
-    flags = [c for c in out.columns if "_flag_missing" in c]
-    out = out.select(*[F.coalesce(F.col(f"`{c}`"), F.lit(1.0)).alias(c) if c in flags else F.col(f"`{c}`")
-                       for c in out.columns])
-    out = out.withColumn("bureau_sum_annuity", F.coalesce(F.col("_annuity"), F.lit(0.0))).drop("_annuity")
-    out = out.withColumn("sum_annuity_div_income", divide("bureau_sum_annuity", "AMT_INCOME_TOTAL"))
-    return pairwise_ratio_columns(out, RATIO_COLUMNS)
+    # One projection for the fills and derived columns: every extra select on a plan this wide
+    # costs a full analysis pass.
+    flags = {c for c in out.columns if "_flag_missing" in c}
+    annuity = F.coalesce(F.col("_annuity"), F.lit(0.0))
+    exprs = [F.coalesce(F.col(f"`{c}`"), F.lit(1.0)).alias(c) if c in flags else F.col(f"`{c}`")
+             for c in out.columns if c != "_annuity"]
+    exprs += [annuity.alias("bureau_sum_annuity"),
+              divide(annuity, F.col("AMT_INCOME_TOTAL")).alias("sum_annuity_div_income")]
+    exprs += [divide(a, b).alias(f"{a}_DIV_{b}") for a, b in combinations(RATIO_COLUMNS, 2)]
+    return out.select(*exprs)
 
 
 def pruned_names() -> list[str]:
@@ -208,10 +212,15 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     label, flag, feature) as field metadata; the written table is read back so later jobs start
     from storage rather than from the whole join plan.
     """
-    table = downcast(prune_features(spark, data_dir), keep=(KEY,))
+    table = feature_table(spark, data_dir)
+    drop = set(pruned_names())
+    kept = [f for f in table.schema.fields
+            if f.name in (KEY, SPLIT, "TARGET") or (f.name not in drop and "FLAG_DOCUMENT" not in f.name)]
+    # Prune, downcast and tag roles in a single projection.
+    narrow = downcast(table.select(*[F.col(f"`{f.name}`") for f in kept]), keep=(KEY,))
     roles = {c: ("key" if c == KEY else "split" if c == SPLIT else "label" if c == "TARGET"
-                 else "flag" if "flag" in c.lower() else "feature") for c in table.columns}
-    table = with_roles(table, roles)
+                 else "flag" if "flag" in c.lower() else "feature") for c in narrow.columns}
+    table = with_roles(narrow, roles)
     path = job_folder(spark, "feature_table", out_dir)
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
