@@ -16,8 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from riskfold.llm.words import ALPHANUMERIC, covered, pieces, runs, words
 from riskfold.session import shared_root
@@ -149,9 +151,6 @@ def _search(index: DataFrame, prepared: object, match, items_type: str) -> DataF
                 columns = {"block": [row["block"]] * len(hits), "number": range(len(hits)), "id": row["ids"], "n_words": np.diff(bounds) - 1, "hits": hits, "items": owners}
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns.values(), types)], list(columns))
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    from pyspark.sql.types import StructType
-
     schema = StructType.fromDDL(f"block string, number int, id {id_type}, n_words long, hits array<struct<start: long, end: long>>, items array<{items_type}>")
     types = [to_arrow_type(f.dataType) for f in schema]
     return index.mapInArrow(search, schema)
@@ -197,6 +196,11 @@ def contaminated(index: DataFrame, benchmark: DataFrame, *, item_column: str = "
     return found.groupBy("block", "number", "id", "n_words").agg(merged.alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("block", "number")
 
 
+def words_hit(runs_column: str) -> Column:
+    """Number of words in the runs that ``contaminated`` returns."""
+    return F.aggregate(runs_column, F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+
+
 def store_index(documents: DataFrame, path: str | None = None, **columns: str) -> DataFrame:
     """Write the index to ``path``, or to a new folder in the session's shared one, and read it back."""
     path = path or f"{shared_root(documents.sparkSession)}/term-index-{uuid.uuid4().hex}"

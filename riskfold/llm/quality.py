@@ -14,6 +14,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ WINDOW_WORDS = 8
 
 _SYMBOLS = b"#*$%&|<>"
 _SYMBOL = byte_class(_SYMBOLS)
-_CONTINUATION = byte_class(bytes(range(0x80, 0xC0)))
+#: Bytes that begin a character of a word.
+_WORD_START = NON_BLANK.inside & byte_class(bytes(range(0x80, 0xC0)), invert=True)
 _DIGITS, _UPPER, _LOWER = b"0123456789", bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B))
 
 FEATURES = ("bias", "one to three words", "four to nine words", "long line", "no sentence end", "some symbols",
@@ -49,7 +51,7 @@ def measures(text: bytes) -> dict[str, int]:
         at = np.flatnonzero(np.isin(windows, twice))
         repeated = int(covered(at, at + WINDOW_WORDS, len(hashes)).sum())
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return {"n_words": len(hashes), "word_chars": int((NON_BLANK[data] & ~_CONTINUATION[data]).sum()),
+    return {"n_words": len(hashes), "word_chars": int((_WORD_START[data]).sum()),
             "n_symbols": int(_SYMBOL[data].sum()), "n_dup_lines": len(lines) - len(set(lines)),
             "n_repeat_words": repeated}
 
@@ -160,25 +162,37 @@ def train(documents: DataFrame, labels: DataFrame, *, limit: int = TRAINING_DOCU
                       for quality, lines in split if lines])
 
 
-def judge(documents: DataFrame, field: LineField, *, id_column: str = "doc_id", text_column: str = "text",
-          min_words: int = MIN_WORDS, max_repeated: int = MAX_REPEATED_PERCENT, min_content: float = 0.5) -> DataFrame:
-    """Measures and verdict for every row.
+def verdict(text: bytes, field: LineField, min_words: int = MIN_WORDS, max_repeated: int = MAX_REPEATED_PERCENT,
+            min_content: float = 0.5) -> tuple:
+    """The values of ``measures``, then base_failed, content_share and kept."""
+    m = measures(text)
+    failed = m["n_words"] < min_words or 100 * m["n_repeat_words"] > max_repeated * m["n_words"]
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    share = 0.0
+    if lines:
+        sizes = np.array([len(line) for line in lines], float)
+        share = float(sizes[field.decode(line_features(lines))].sum() / sizes.sum())
+    return (*m.values(), failed, share, not failed and share >= min_content)
+
+
+def judge(documents: DataFrame, field: LineField, *, id_column: str = "doc_id", text_column: str = "text", **limits: float) -> DataFrame:
+    """Measures and verdict for every row; ``limits`` are those of ``verdict``.
 
     Returns the id, the counts of ``measures``, ``base_failed`` (too few words, or too many words in
     repeated eight-word windows), ``content_share`` and ``kept``. A NULL text is an empty one: no
     words, not kept. Repeated rows are judged each on its own.
     """
-
-    def verdict(text: bytes) -> tuple:
-        m = measures(text)
-        failed = m["n_words"] < min_words or 100 * m["n_repeat_words"] > max_repeated * m["n_words"]
-        lines = [line for line in text.split(b"\n") if line.strip()]
-        share = 0.0
-        if lines:
-            sizes = np.array([len(line) for line in lines], float)
-            share = float(sizes[field.decode(line_features(lines))].sum() / sizes.sum())
-        return (*m.values(), failed, share, not failed and share >= min_content)
-
-    return map_texts(documents, verdict, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    return map_texts(documents, lambda text: verdict(text, field, **limits),
+                     "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                      "n_repeat_words long, base_failed boolean, content_share double, kept boolean",
                      id_column=id_column, text_column=text_column)
+
+
+def drop_low_quality(documents: DataFrame, field: LineField, *, text_column: str = "text") -> DataFrame:
+    """The rows of ``documents`` that ``judge`` would keep, unchanged."""
+
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: verdict(text or b"", field)[-1]).astype(bool)
+
+    return documents.where(kept(F.coalesce(documents[text_column].cast("binary"), F.lit(b""))))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, lines, neardup, quality
+from riskfold.llm import contamination, lines, neardup, quality, subwords
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,8 +39,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark, and whether that is a twentieth of its words."""
     index = contamination.store_index(table(spark, data_dir, "documents"))
     found = contamination.contaminated(index, table(spark, data_dir, "benchmark"))
-    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    hit = contamination.words_hit("hits")
     items = F.array_sort(F.col("items").cast("array<string>"))
     return (found.select(F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join(items, ","), 256).alias("items_sha256"))
             .withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words")))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled vocabulary pieces of every document, decoded again to see that nothing is lost."""
+    return subwords.encode(table(spark, data_dir, "documents"))

@@ -12,8 +12,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Texts are hashed in windows of about this many bytes, so a very long text needs little memory.
 WINDOW = 1 << 20
@@ -30,15 +32,23 @@ def byte_class(members: bytes, *, invert: bool = False) -> np.ndarray:
     return ~table if invert else table
 
 
-#: Everything except ASCII white space.
-NON_BLANK = byte_class(BLANKS, invert=True)
-#: ASCII letters and digits, and every byte of a multi-byte character.
-ALPHANUMERIC = byte_class(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]))
-
 _letters = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _letters[0x41:0x5B] = _letters[0x61:0x7B]
 
 
+class WordBytes:
+    """Which bytes belong to words (``inside``) and what each adds to a word's hash."""
+
+    def __init__(self, inside: np.ndarray):
+        self.inside, self.letters = inside, np.where(inside, _letters, np.uint64(0))
+
+
+#: Everything except ASCII white space.
+NON_BLANK = WordBytes(byte_class(BLANKS, invert=True))
+#: ASCII letters and digits, and every byte of a multi-byte character.
+ALPHANUMERIC = WordBytes(byte_class(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[0] = 1
@@ -56,31 +66,40 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _window(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of true values."""
+    if not len(flags):
+        return np.empty(0, int), np.empty(0, int)
+    edges = np.flatnonzero(flags[1:] != flags[:-1]) + 1
+    if flags[0]:
+        edges = np.concatenate(([0], edges))
+    if flags[-1]:
+        edges = np.concatenate((edges, [len(flags)]))
+    return edges[::2], edges[1::2]
+
+
+def _window(data: np.ndarray, members: WordBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     global _up, _down
     if len(data) > len(_up):
         size = 1 << int(len(data)).bit_length()
         _up, _down = _powers(_MULTIPLIER, size), _powers(pow(_MULTIPLIER, -1, 1 << 64), size)
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = runs(members.inside[data])
     if not len(starts):
         return starts, ends, np.empty(0, np.uint64)
-    terms = _letters[data] * _up[: len(data)]
-    terms[~inside] = 0
-    return starts, ends, mix(np.add.reduceat(terms, starts) * _down[starts])
+    return starts, ends, mix(np.add.reduceat(members.letters[data] * _up[: len(data)], starts) * _down[starts])
 
 
-def words(text: bytes, members: np.ndarray = NON_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(text: bytes, members: WordBytes = NON_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end (byte offsets) and hash of each word of a text."""
     data = np.frombuffer(text, np.uint8)
     if len(data) <= WINDOW:
-        return _window(data, members[data])
+        return _window(data, members)
     found, at = [], 0
     while at < len(data):
         end = min(at + WINDOW, len(data))
-        while end < len(data) and members[data[end]]:
+        while end < len(data) and members.inside[data[end]]:
             end += 1
-        starts, ends, hashes = _window(data[at:end], members[data[at:end]])
+        starts, ends, hashes = _window(data[at:end], members)
         found.append((starts + at, ends + at, hashes))
         at = end
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -104,38 +123,24 @@ def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(steps[:length]) > 0
 
 
-def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def map_texts(documents: DataFrame, function: Callable[[bytes], tuple], schema: str, *,
-              id_column: str | Column = "doc_id", text_column: str | Column = "text",
-              setup: Callable[[], Callable] | None = None, keyed: bool = False) -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: its id, then what ``function`` returns for its UTF-8 text.
 
-    A NULL text is passed as empty. ``schema`` names the columns after the id. ``setup`` makes the
-    function once per task instead, ``keyed`` passes the id as its second argument.
+    A NULL text is passed as empty. ``schema`` names the columns after the id.
     """
-    chosen = documents.select(_column(documents, id_column).alias("id"),
-                              F.coalesce(_column(documents, text_column).cast("binary"), F.lit(b"")).alias("text"))
+    chosen = documents.select(documents[id_column].alias("id"),
+                              F.coalesce(documents[text_column].cast("binary"), F.lit(b"")).alias("text"))
     id_type = chosen.schema["id"].dataType.simpleString()
-    name = id_column if isinstance(id_column, str) else "doc_id"
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    out = StructType.fromDDL(f"`{name}` {id_type}, {schema}")
+    out = StructType.fromDDL(f"`{id_column}` {id_type}, {schema}")
     arrow = to_arrow_schema(out)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = setup() if setup else function
         for batch in batches:
             for piece in pieces(batch):
-                texts, ids = piece.column(1), piece.column(0)
-                values = [apply(t.as_py(), i.as_py()) if keyed else apply(t.as_py()) for t, i in zip(texts, ids)]
+                values = [function(text.as_py()) for text in piece.column(1)]
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*values), list(arrow)[1:])]
-                yield pa.RecordBatch.from_arrays([ids.cast(arrow[0].type), *columns], schema=arrow)
+                yield pa.RecordBatch.from_arrays([piece.column(0), *columns], schema=arrow)
 
     return chosen.mapInArrow(mapped, out)
 
@@ -149,6 +154,3 @@ def pieces(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatc
         if end > start:
             yield batch.slice(start, end - start)
 
-
-def _column(frame: DataFrame, column: str | Column) -> Column:
-    return frame[column] if isinstance(column, str) else column
