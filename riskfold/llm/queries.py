@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, lines, neardup, quality, subwords
+from riskfold.llm import attribution, contamination, language, lines, neardup, pages, quality, subwords, surrogates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled vocabulary pieces of every document, decoded again to see that nothing is lost."""
     return subwords.encode(table(spark, data_dir, "documents"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document and of each of its lines, from one encoding of the whole text."""
+    return attribution.count_tokens(table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from the four fifths that are not held out."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language.train(documents.where(~held_out).select("doc_id", "text", "lang"))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.extract(table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = b"riskfold") -> DataFrame:
+    """Every document with its personal data and secrets replaced. Use a secret ``key`` of your own for real data."""
+    return surrogates.pseudonymize(table(spark, data_dir, "documents"), key)
