@@ -1,13 +1,14 @@
 """Near-duplicate documents: SuperMinHash signatures, banding, exact checks and union-find groups.
 
 1. Each text becomes a set of word shingles and a SuperMinHash signature. Texts with the same set
-   are one node from here on, known by its smallest id.
+   are one node from here on.
 2. The signature is cut into bands. Nodes that agree on a band share a bucket.
-3. Each bucket has a hub, and every member is compared with it. Members that end up in another
-   group than the rest of their bucket are then compared with the members outside their group, so
-   no link is lost and a bucket of close copies never turns into all its pairs.
-4. A pair is a link only if the full sets are similar enough.
-5. Links are grouped by union-find: first within each partition, then by rounds of joins.
+3. Each bucket has a hub, its node with the most copies, and each node is compared with the best of
+   its hubs. Close copies of a hub are linked there and need no comparison with each other.
+4. Nodes that are not similar enough to their hub may still be linked with one of its other nodes.
+   Then both differ from the hub in the same places, so candidates are found by the rarest shingles
+   in which they differ from it. Nodes of one bucket with different hubs are compared directly.
+5. A pair is a link only if the full sets are similar enough. Links are grouped by union-find.
 """
 
 from __future__ import annotations
@@ -104,44 +105,67 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     ensure_checkpoint_dir(documents.sparkSession)
     sketches = map_texts(documents, lambda text: sketch(text, width), "n_shingles long, s1 long, s2 long, bands array<long>",
                          id_column=id_column, text_column=text_column).withColumnRenamed(id_column, "id").checkpoint()
-    nodes = (sketches.where("n_shingles > 0 and id is not null").groupBy("s1", "s2")
-             .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")))
+    nodes = (sketches.where("n_shingles > 0 and id is not null").groupBy(F.col("s1").alias("node"), "s2")
+             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")))
     places = nodes.select("node", "size", "copies", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("copies"), "node", "size")).alias("hub")).where("members > 1")
-    members = places.join(shared, "bucket").select("bucket", "node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).checkpoint()
+    members = places.join(shared, "bucket").select("bucket", "node", "size", "hub").checkpoint()
+    stars = members.groupBy("node", "size").agg(F.min("hub").alias("hub")).select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
 
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    sources = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).join(wanted, "id")
-    sets = map_texts(sources, lambda text: (shingle_set(text, width).view(np.int64),), "shingles array<long>", id_column="id").checkpoint()
+    sources = (sketches.join(members.select(F.col("node").alias("s1")).distinct(), "s1").groupBy("s1").agg(F.min("id").alias("id")))
+    texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).join(sources.select("id").distinct(), "id")
+    sets = (map_texts(texts, lambda text: ((found := shingle_set(text, width)).view(np.int64), int(found.sum().view(np.int64))),
+                      "shingles array<long>, node long", id_column="id").dropDuplicates(["node"]).select("node", "shingles").checkpoint())
+
+    slack = (100 - percent) / (100 + percent)  # of the sizes of two linked sets, at most this share lies in one of them only
+
+    def similar(common, left, right):
+        return 100 * common >= percent * (left + right - common)
+
+    def with_sets(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return (pairs.join(sets.select(F.col("node").alias(a), F.col("shingles").alias("left")), a)
+                .join(sets.select(F.col("node").alias(b), F.col("shingles").alias("right")), b))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
         common = F.size(F.array_intersect("left", "right"))
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-                .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b").checkpoint())
-
-    def fitting(a: str, b: str):
-        """Sets of too different sizes can't be similar enough."""
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-    def grouped(links: DataFrame) -> DataFrame:
-        """Members with the root of their group, where the bucket has more than one group."""
-        rooted = members.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(F.xxhash64("bucket", "node"), "node", "size", "root")).alias("other"))
-        return rooted.join(mixed.where("low < high"), "bucket")
-
-    links = confirmed(members.where(F.col("node") != F.col("hub")).where(fitting("size", "hub_size"))
-                      .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    # A second hub, another one in each bucket, joins most of the groups that remain.
-    second = grouped(links).where(F.col("root") != F.col("other.root")).where(fitting("size", "other.size"))
-    links = links.unionByName(confirmed(second.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()))
-    rest = grouped(links).select("bucket", "node", "size", "root").checkpoint()
-    across = (rest.alias("x").join(rest.alias("y"), "bucket").where("x.root < y.root").where(fitting("x.size", "y.size"))
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+        return with_sets(pairs.distinct(), "a", "b").where(similar(common, F.size("left"), F.size("right"))).select("a", "b").checkpoint()
+
+    compared = (with_sets(stars.where("node != hub"), "node", "hub")
+                .withColumn("differs", F.concat(F.array_except("left", "right"), F.array_except("right", "left")))
+                .withColumn("linked", similar((F.col("size") + F.col("hub_size") - F.size("differs")) / 2, F.col("size"), F.col("hub_size")))
+                .select("node", "hub", "size", "hub_size", "linked", "differs").checkpoint())
+    at_hub = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+    # Two sets x and y, x not linked with the hub h, are similar enough only if 2 * |dx & dy| >= |dx| + |dy| - slack * (|x| + |y|),
+    # where dx and dy are their differences from h; this is never 0. With shingles in one order, rare ones first, the first
+    # one they share must therefore have enough others behind it in both differences.
+    open_hubs = compared.groupBy("hub").agg(F.count("*").alias("nodes"), F.min("linked").alias("all_linked")).where("nodes > 1 and not all_linked").select("hub")
+    differing = compared.join(open_hubs, "hub").select("hub", "node", "size", "hub_size", "linked", F.size("differs").alias("distance"), F.explode("differs").alias("shingle"))
+    common = differing.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    least = F.when(F.col("linked"), F.col("distance") + slack * (F.col("hub_size") - F.col("size"))).otherwise(F.col("distance") - slack * (F.col("hub_size") + F.col("size")))
+    ordered = (differing.join(common, ["hub", "shingle"]).groupBy("hub", "node", "size", "hub_size", "linked", "distance")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+               .select("*", F.posexplode("order").alias("place", "entry"))
+               .select("hub", "node", "size", "linked", "distance", F.col("entry.shingle").alias("shingle"), (F.size("order") - F.col("place")).alias("left"), least.alias("least"))
+               .where(2 * F.col("left") >= F.col("least") - 1e-6).drop("least").checkpoint())
+    x, y = ordered.where("not linked").alias("x"), ordered.alias("y")
+    needed = F.col("x.distance") + F.col("y.distance") - slack * (F.col("x.size") + F.col("y.size"))
+    beside = (x.join(y, ["hub", "shingle"]).where("x.node < y.node or (y.linked and x.node != y.node)")
+              .where(2 * F.least("x.left", "y.left") >= needed - 1e-6).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+    links = at_hub.unionByName(confirmed(beside))
+
+    own_hub = stars.select("node", F.col("hub").alias("best")).join(connected(links), "node", "left").select("node", "best", F.coalesce("root", "node").alias("root"))
+    rooted = members.select("bucket", "node", "size").join(own_hub, "node")
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.min("best").alias("h"), F.max("best").alias("i")).where("r < s and h < i").select("bucket")
+    rest = rooted.join(mixed, "bucket").checkpoint()
+    across = (rest.alias("x").join(rest.alias("y"), "bucket").where("x.root < y.root and x.best != y.best")
+              .where(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     roots = connected(links.unionByName(confirmed(across)))
 
-    owners = nodes.select("s1", "s2", "node").join(roots, "node", "left").select("s1", "s2", F.coalesce("root", "node").alias("owner"))
+    grouped = nodes.select("node", "s2", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    owners = grouped.join(grouped.groupBy("root").agg(F.min("id").alias("owner")), "root").select(F.col("node").alias("s1"), "s2", "owner")
     component = F.when(F.col("id").isNotNull(), F.coalesce("owner", "id"))
     linked = F.when(F.col("n_shingles") > 0, F.col("s1"))
     return (sketches.select("id", "n_shingles", linked.alias("s1"), "s2").join(owners, ["s1", "s2"], "left")

@@ -208,3 +208,28 @@ def test_empty_tables(spark):
     assert contamination.contaminated(contamination.store_index(one), items).first().n_words == 2
     assert quality.train(one, spark.createDataFrame([], "doc_id long, quality int")) is quality.ALL_CONTENT
 
+
+
+def test_large_group_of_near_copies(spark):
+    """Copies of one text with a few changed words each: many links exist between copies only."""
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(90)]
+    texts = [" ".join(base)] * 3
+    for _ in range(150):
+        start = list(base) if rng.random() < 0.6 else rng.choice(texts).split()
+        for _ in range(rng.randint(1, 7)):
+            start[rng.randrange(len(start))] = f"c{rng.randrange(400)}"
+        if rng.random() < 0.3:
+            start = start[: rng.randint(60, 90)]
+        texts.append(" ".join(start))
+    sets = [frozenset(zip(t, t[1:], t[2:], t[3:])) for t in (x.split() for x in texts)]
+    least = list(range(len(texts)))
+    linked_to_base = sum(100 * len(s & sets[0]) >= 80 * len(s | sets[0]) for s in sets)
+    for _ in range(8):
+        for i, x in enumerate(sets):
+            for j, y in enumerate(sets[:i]):
+                if least[i] != least[j] and 100 * len(x & y) >= 80 * len(x | y):
+                    least = [min(least[i], least[j]) if k in (least[i], least[j]) else k for k in least]
+    assert linked_to_base < least.count(0)
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(found)] == least
