@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import attribution, contamination, language, lines, neardup, pages, quality, subwords, surrogates
+from riskfold.llm import attribution, contamination, language, lines, neardup, pages, quality, substrings, subwords, surrogates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = b"riskfold") -> DataFrame:
     """Every document with its personal data and secrets replaced. Use a secret ``key`` of your own for real data."""
     return surrogates.pseudonymize(table(spark, data_dir, "documents"), key)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that earlier documents hold in strings of 50 bytes, and the hash of the rest."""
+    return substrings.remove_repeated(table(spark, data_dir, "documents")).drop("kept")
