@@ -3,8 +3,9 @@
 1. Each text becomes a set of word shingles and a SuperMinHash signature. Texts with the same set
    are one node from here on.
 2. The signature is cut into bands. Nodes that agree on a band share a bucket.
-3. Each bucket has a hub, its node with the most copies, and each node is compared with the best of
-   its hubs. Close copies of a hub are linked there and need no comparison with each other.
+3. Each bucket has a hub, its node that meets the most others in all its buckets: the centre of a group
+   of copies. Each node is compared with the best of its hubs. Close copies of a hub are linked there
+   and need no comparison with each other.
 4. Nodes that are not similar enough to their hub may still be linked with one of its other nodes.
    Then both differ from the hub in the same places, so candidates are found by the rarest shingles
    in which they differ from it. Nodes of one bucket with different hubs are compared directly.
@@ -106,11 +107,14 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     sketches = map_texts(documents, lambda text: sketch(text, width), "n_shingles long, s1 long, s2 long, bands array<long>",
                          id_column=id_column, text_column=text_column).withColumnRenamed(id_column, "id").checkpoint()
     nodes = (sketches.where("n_shingles > 0 and id is not null").groupBy(F.col("s1").alias("node"), "s2")
-             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")))
-    places = nodes.select("node", "size", "copies", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("copies"), "node", "size")).alias("hub")).where("members > 1")
-    members = places.join(shared, "bucket").select("bucket", "node", "size", "hub").checkpoint()
-    stars = members.groupBy("node", "size").agg(F.min("hub").alias("hub")).select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
+             .agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"), F.first("bands").alias("bands")))
+    places = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    places = places.join(shared, "bucket").checkpoint()
+    met = places.groupBy("node", "size").agg(F.sum("members").alias("met"))
+    hubs = places.join(met, ["node", "size"]).groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("hub"))
+    members = places.join(hubs, "bucket").select("bucket", "node", "size", "hub").checkpoint()
+    stars = members.groupBy("node", "size").agg(F.max("hub").alias("hub")).select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
 
     sources = (sketches.join(members.select(F.col("node").alias("s1")).distinct(), "s1").groupBy("s1").agg(F.min("id").alias("id")))
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).join(sources.select("id").distinct(), "id")
