@@ -9,7 +9,9 @@ counts, pairs inside a bucket counting one half.
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,8 @@ from riskfold.operators.ranking import exact_positions
 def exact_auc(df: DataFrame, group_cols: list[str], score: str, label: str, tie: str) -> DataFrame:
     """Per group: ``rows``, ``positives`` and the exact AUC of ``score`` against a 0/1 ``label``.
 
-    Rows with a NULL score are ignored. The AUC is NULL when either class is absent.
+    Rows with a NULL score are ignored. The AUC is NULL when either class is absent; a group
+    without any score has 0 ``rows``.
     """
     rows = df.where(F.col(score).isNotNull()).select(*group_cols, score, label, tie)
     ranked = exact_positions(rows, group_cols, [F.col(score).asc(), F.col(tie).asc()], name="_au_pos")
@@ -35,7 +38,14 @@ def exact_auc(df: DataFrame, group_cols: list[str], score: str, label: str, tie:
         F.sum(F.col("_pos") * mean_rank).alias("_rank_sum"))
     p, n = F.col("positives").cast("double"), (F.col("rows") - F.col("positives")).cast("double")
     auc = F.when((p > 0) & (n > 0), (F.col("_rank_sum") - p * (p + 1) / 2.0) / (p * n))
-    return per_group.select(*group_cols, "rows", "positives", auc.alias("auc"))
+    scored = per_group.select(*group_cols, "rows", "positives", auc.alias("auc"))
+    if not group_cols:
+        return scored
+    groups = df.select(*[F.col(c).alias(f"_group_{c}") for c in group_cols]).distinct()
+    same = functools.reduce(operator.and_, (F.col(f"_group_{c}").eqNullSafe(F.col(c)) for c in group_cols))
+    return groups.join(scored, same, "left").select(
+        *[F.col(f"_group_{c}").alias(c) for c in group_cols], F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"), "auc")
 
 
 def approx_auc(df: DataFrame, group_cols: list[str], score: str, label: str, buckets: int = 2000,
@@ -70,7 +80,7 @@ def approx_auc(df: DataFrame, group_cols: list[str], score: str, label: str, buc
         F.count(F.lit(1)).alias("_cnt"), F.sum(F.col(label).cast("long")).alias("_pos"))
     # Buckets per group are bounded by ``buckets``: small enough to finish on the driver.
     table = counts.collect()
-    acc: dict = {}
+    acc: dict = {tuple(r): [] for r in df.select(*group_cols).distinct().collect()} if group_cols else {}
     for r in table:
         acc.setdefault(tuple(r[c] for c in group_cols), []).append((r["_bk"], r["_cnt"], r["_pos"]))
     out_rows = []

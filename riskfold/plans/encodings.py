@@ -11,6 +11,7 @@ from riskfold.operators.encoding import one_hot as encode_one_hot
 from riskfold.operators.encoding import fit_vocabulary, out_of_fold_means
 from riskfold.operators.sampling import epoch_batches, stratified_folds, swap_noise_long
 from riskfold.plans.applicant import MATRIX_COLUMNS, mean_impute
+from riskfold.session import job_folder
 from riskfold.sources.tables import KEY, SPLIT, applicant_keys, numeric_columns, read_table, stack_splits, string_columns
 
 # A category is frequent, and gets a target mean, when more than this many train applicants hold it.
@@ -106,21 +107,25 @@ NULL_ENCODED_TABLES = ["bureau", "bureau_balance", "previous_application", "inst
                        "credit_card_balance"]
 
 
-def one_hot_with_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_with_null(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the text columns of each history table with NULL indicators and report the new columns.
 
+    The encoded tables, without their text columns, are written to ``out_dir`` as ``<table>.parquet``.
     One row per table and new column: the source column, the category (NULL for the ``_nan``
     indicator) and how many rows have the indicator set, from one aggregation over the encoded
     table.
     """
     reports = []
+    folder = job_folder(spark, "one-hot-with-null", out_dir)
     for table in NULL_ENCODED_TABLES:
         df = read_table(spark, data_dir, table)
         cols = string_columns(df)
         vocab = fit_vocabulary(df, cols)
         encoded, new_cols = encode_one_hot(df, cols, vocabulary=vocab, with_null=True)
+        encoded.write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
         if not new_cols:
             continue
+        encoded = spark.read.parquet(f"{folder}/{table}.parquet")
         sums = encoded.agg(*[F.sum(F.col(f"`{c}`").cast("long")).alias(c) for c in new_cols])
         meta, pos = [], 0
         for c in cols:
@@ -139,8 +144,8 @@ def one_hot_with_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits' numeric applicant columns with a 0/1 flag for every column that has a gap."""
+    """Both splits' numeric applicant columns, and a 0/1 flag for every one of them that has a gap."""
     stacked = stack_splits(spark, data_dir)
     cols = numeric_columns(stacked, exclude=(KEY, "TARGET"))
-    flagged, names = add_missing_indicators(stacked.select(KEY, SPLIT, *cols), cols)
-    return flagged.select(KEY, SPLIT, *names)
+    flagged, _ = add_missing_indicators(stacked.select(KEY, SPLIT, *cols), cols)
+    return flagged

@@ -169,10 +169,11 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
                .unionByName(_outside(spark, data_dir, "outside_preds_test").withColumn(SPLIT, F.lit("test"))))
     outside = (apps.select(KEY, SPLIT, "TARGET").join(outside, [KEY, SPLIT])
                .select(F.lit("outside").alias("score"), KEY, SPLIT, "TARGET", F.col("prediction").alias("value")))
-    long_df = ext.unionByName(outside).where(F.col("value").isNotNull())
+    long_df = ext.unionByName(outside)
+    scored = F.col("value").isNotNull()
     summary = long_df.groupBy("score").agg(
-        F.count_if(F.col(SPLIT) == "train").alias("valid_rows"),
-        F.count_if(F.col(SPLIT) == "test").alias("test_rows"),
+        F.count_if(scored & (F.col(SPLIT) == "train")).alias("valid_rows"),
+        F.count_if(scored & (F.col(SPLIT) == "test")).alias("test_rows"),
         F.avg(F.when(F.col(SPLIT) == "train", F.col("value"))).alias("valid_mean"),
         F.avg(F.when(F.col(SPLIT) == "test", F.col("value"))).alias("test_mean"))
     aucs = exact_auc(long_df.where(F.col(SPLIT) == "train"), ["score"], "value", "TARGET", KEY).select("score", "auc")
@@ -245,7 +246,7 @@ def greedy_blend_search(scores: DataFrame, key: str, label: str, models: list[st
         res = exact_auc(long_df, ["cand"], "score", label, key).collect()
         return {r["cand"]: (r["auc"], r["rows"]) for r in res}
 
-    current_auc, rows = evaluate([units])[0]
+    current_auc, rows = evaluate([units]).get(0, (None, 0))
     history = [(0, units, current_auc, rows)]
     rnd = 0
     while current_auc is not None:

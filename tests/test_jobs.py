@@ -8,8 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskfold.plans import predictions, profiles, reports, statistics
+from riskfold.operators.metrics import approx_auc, exact_auc
+from riskfold.plans import encodings, predictions, profiles, reports, statistics
+from riskfold.plans.predictions import greedy_blend_search
 from riskfold.sources import ingest
+from riskfold.sources import store as store_module
 from riskfold.sources.store import read_predictions, write_predictions
 from riskfold.sources.tables import read_table
 from riskfold.streaming import incremental, payments
@@ -137,3 +140,45 @@ def test_incremental_view_equals_batch_and_resumes(spark, sf0001, scratch_dir):
             assert got[k][c] == r[c]
         for c in ("bureau_debt_sum", "prev_refused_share", "inst_late_share", "card_max_utilisation"):
             assert got[k][c] == pytest.approx(r[c]) if r[c] is not None else got[k][c] is None
+
+
+def test_a_stopped_store_write_keeps_the_old_run(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/stopped-store"
+    old = spark.createDataFrame([(i, "train", 0.1, "net", 1) for i in range(5)], "SK_ID_CURR long, split string, prediction double, model string, run int")
+    write_predictions(old, path)
+    new = old.withColumn("prediction", F.lit(0.9))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            write_predictions(new, path)
+    assert {r.prediction for r in read_predictions(spark, path).collect()} == {0.1}
+    write_predictions(new, path)
+    assert [r.prediction for r in read_predictions(spark, path, "net").collect()] == [0.9] * 5
+
+
+def test_scores_without_values_keep_their_row(spark):
+    rows = [("full", 1, 0, 0.2), ("full", 2, 1, 0.7), ("none", 1, 0, None), ("none", 2, 1, None)]
+    scores = spark.createDataFrame(rows, "name string, id long, label int, score double")
+    for found in (exact_auc(scores, ["name"], "score", "label", "id"), approx_auc(scores, ["name"], "score", "label")):
+        assert sorted(tuple(r) for r in found.collect()) == [("full", 2, 1, 1.0), ("none", 0, 0, None)]
+
+
+def test_blend_search_without_rows_returns_its_start(spark):
+    empty = spark.createDataFrame([], "id long, label int, a double, b double, c double")
+    assert greedy_blend_search(empty, "id", "label", ["a", "b", "c"], (0.1, 1.0, 0.1)) == [(0, (0.1, 1.0, 0.1), None, 0)]
+
+
+def test_encoders_keep_and_write_their_columns(spark, sf0001, scratch_dir):
+    flagged = encodings.missing_indicators(spark, sf0001)
+    assert {"EXT_SOURCE_1", "AMT_CREDIT"} < set(flagged.columns)
+    gaps = [c for c in flagged.columns if c not in read_table(spark, sf0001, "application_train").columns and c != "split"]
+    assert gaps
+    report = encodings.one_hot_with_null(spark, sf0001, scratch_dir)
+    names = {r.new_column for r in report.where("table_name = 'bureau'").collect()}
+    encoded = spark.read.parquet(f"{scratch_dir}/bureau.parquet")
+    assert names < set(encoded.columns) and "CREDIT_TYPE" not in encoded.columns
+    assert encoded.count() == read_table(spark, sf0001, "bureau").count()
