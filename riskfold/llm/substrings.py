@@ -2,7 +2,7 @@
 
 A byte goes if a string of ``length`` bytes covers it that also starts in a document with a smaller id.
 
-1. Documents are packed into shards of a few megabytes. Every start of a string is known by the
+1. Documents are packed into shards of about a megabyte. Every start of a string is known by the
    smallest hash of the short strings inside; neighbours with the same smallest hash form a run.
    Equal strings have equal hashes, wherever they are.
 2. The shards' sorted hashes are merged by binary search, which leaves those that several documents hold.
@@ -32,6 +32,8 @@ from riskfold.llm.words import mix, pieces, runs
 from riskfold.session import shared_root
 
 LENGTH, INNER = 50, 20
+#: Bytes of text in a shard; working on one takes about a hundred times as much memory.
+SHARD_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _letters = np.random.default_rng(31).integers(1, 1 << 63, 256, np.uint64)
 
@@ -93,8 +95,8 @@ def repeated_starts(texts: list[bytes], documents: np.ndarray, length: int = LEN
     least = np.full(own.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, own, documents[owner])
     gone = documents[owner] > least[own]
-    cuts = np.searchsorted(owner[gone], np.arange(len(texts) + 1))
-    return [places[gone][a:b] for a, b in zip(cuts, cuts[1:])]
+    places, cuts = places[gone], np.searchsorted(owner[gone], np.arange(len(texts) + 1))
+    return [places[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -105,6 +107,12 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows one by one, so that only one shard is open at a time."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, buckets: int | None = None) -> DataFrame:
     """``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (remaining bytes) and ``kept_sha256`` of every row.
 
@@ -121,7 +129,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(batch, SHARD_BYTES):
                 texts = part.column(1).to_pylist()
                 bounds = np.cumsum([0, *map(len, texts)])
                 yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([bounds], pa.list_(pa.int64())),
@@ -142,7 +150,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
     def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per bucket the shard's sorted hashes, each with a document, or with two if several hold it."""
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 data, bounds, ids = opened(row)
                 _, _, hashes, owners = _runs(data, bounds, length)
                 order = np.argsort(hashes)
@@ -174,7 +182,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs with shared hashes: settled ones as starts (no bucket), the others as texts for their bucket."""
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 data, bounds, ids = opened(row)
                 first, last, hashes, owners = _runs(data, bounds, length)
                 wanted = np.sort(np.frombuffer(b"".join(row["hashes"]), np.uint64))
@@ -240,7 +248,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 data, bounds, _ = opened(row)
                 first, last = np.concatenate([np.empty((2, 0), np.int64), *(_unpack(x, np.int64).reshape(2, -1) for x in row["starts"] or [])], axis=1)
                 steps = np.bincount(first, minlength=len(data) + 1) - np.bincount(last + length - 1, minlength=len(data) + 1)
