@@ -46,6 +46,20 @@ PATTERN = re.compile(
     r"|(?P<number>(?<![\w.])(?:\+ ?)?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\w]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     rf"|(?P<person>\b{_TITLE}\.? {_NAME}(?: {_NAME})?)")
+#: Every value has a digit or an @, or begins with a title.
+_HINTS = re.compile(r"[@\d]"), re.compile(rf"{_TITLE}\.? ")
+
+
+def may_hold_values(line: str) -> bool:
+    """Whether to search a line at all. This is quick, and most lines have nothing to find."""
+    return any(hint.search(line) for hint in _HINTS)
+
+
+def mentions(text: str) -> Iterator[re.Match]:
+    """Everything detected in a text, in order. No value crosses a line break."""
+    for line in text.split("\n"):
+        if may_hold_values(line):
+            yield from PATTERN.finditer(line)
 
 
 def canonical(kind: str, value: str) -> str:
@@ -119,7 +133,7 @@ def replace(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tupl
         counts[kind] = counts.get(kind, 0) + 1
         return surrogate(kind, found[0], key, attempts.get((kind, canonical(kind, found[0])), 0))
 
-    return PATTERN.sub(put, text), counts
+    return "\n".join(PATTERN.sub(put, line) if may_hold_values(line) else line for line in text.split("\n")), counts
 
 
 def distinct_values(documents: DataFrame, *, text_column: str = "text") -> DataFrame:
@@ -131,7 +145,7 @@ def distinct_values(documents: DataFrame, *, text_column: str = "text") -> DataF
             for part in pieces(batch):
                 rows: dict[tuple, str] = {}
                 for text in part.column(1).to_pylist():
-                    for m in PATTERN.finditer(text):
+                    for m in mentions(text):
                         name = (m.lastgroup, canonical(m.lastgroup, m[0]))
                         rows[name] = min(m[0], rows.get(name, m[0]))
                 columns = [[k for k, _ in rows], [v for _, v in rows], list(rows.values())]
@@ -199,7 +213,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(body, *name) for body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for name in {(m.lastgroup, canonical(m.lastgroup, m[0])) for m in PATTERN.finditer(text)}]
+                    for name in {(m.lastgroup, canonical(m.lastgroup, m[0])) for m in mentions(text)}]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["body", "kind", "value"])
 
     return texts.where("text is not null").select(F.xxhash64("text").alias("body"), "text").mapInArrow(find, "body long, kind string, value string")
