@@ -1,7 +1,7 @@
 """Incremental upkeep of the applicant risk view as applicants and history rows arrive.
 
 State is kept per history table as one row of partial aggregates (counts, sums, maxima) per
-applicant, stored in a table bucketed by applicant, with the number of the last increment merged
+applicant, stored in an upserted table, with the number of the last increment merged
 into it. Merging increment n adds its partials only to rows whose last increment is below n, so
 applying it twice - after a stop between the state write and its commit marker - counts it once,
 and the state stays one row per applicant however many increments arrive. The risk view rows of
@@ -99,18 +99,18 @@ def _partial_of(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     return partials[table]
 
 
-def _state(spark: SparkSession, out_dir: str, table: str, empty: DataFrame) -> DataFrame:
+def _state(spark: SparkSession, out_dir: str, table: str, empty: DataFrame, keys: list[str]) -> DataFrame:
     path = f"{out_dir}/state/{table}"
-    return read_upserted(spark, path) if table_exists(spark, path) else empty
+    return read_upserted(spark, path, keys) if table_exists(spark, path) else empty
 
 
 def _view_rows(spark: SparkSession, out_dir: str, keys: DataFrame) -> DataFrame:
     empties = _empty_partials(spark)
     apps_empty = spark.createDataFrame([], "SK_ID_CURR bigint, split string")
-    apps = _state(spark, out_dir, "applicants", apps_empty).join(keys, KEY, "left_semi")
+    apps = _state(spark, out_dir, "applicants", apps_empty, [KEY, SPLIT]).join(keys, KEY, "left_semi")
     out = apps
     for t in RISK_INPUTS:
-        state = _state(spark, out_dir, t, empties[t].withColumn("applied", F.lit(0)))
+        state = _state(spark, out_dir, t, empties[t].withColumn("applied", F.lit(0)), [KEY])
         out = out.join(state.join(keys, KEY, "left_semi").drop("applied"), KEY, "left")
     out = (out.withColumn("prev_refused_share", F.col("prev_refused") / F.col("prev_count"))
            .withColumn("inst_late_share", F.col("inst_late") / F.col("inst_rows")))
@@ -126,7 +126,7 @@ def run_increments(spark: SparkSession, increments: list[dict[str, DataFrame]],
             continue
         apply_increment(spark, increment, out_dir, number)
         _commit(spark, commits, number)
-    return read_upserted(spark, f"{out_dir}/view").select(KEY, SPLIT, *RISK_COLUMNS)
+    return read_upserted(spark, f"{out_dir}/view", [KEY, SPLIT]).select(KEY, SPLIT, *RISK_COLUMNS)
 
 
 INCREMENT_TABLES = ["application_train", "application_test", *RISK_INPUTS]

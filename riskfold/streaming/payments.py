@@ -70,7 +70,7 @@ def run_installment_stats(spark: SparkSession, source_dir: str, out_dir: str) ->
     stats = installment_stats_stream(read_stream(spark, source_dir, "installments_payments"))
     _run(stats.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
          .foreachBatch(write_batch))
-    return read_upserted(spark, result).select(KEY, *INSTALMENT_STREAM_COLUMNS)
+    return read_upserted(spark, result, [KEY]).select(KEY, *INSTALMENT_STREAM_COLUMNS)
 
 
 def late_payment_alerts(stream: DataFrame, days: float = 30.0) -> DataFrame:
@@ -111,4 +111,4 @@ def run_bureau_balance_profile(spark: SparkSession, source_dir: str, out_dir: st
     profile = balance_profile_stream(read_stream(spark, source_dir, "bureau_balance"))
     _run(profile.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
          .foreachBatch(write_batch))
-    return read_upserted(spark, result)
+    return read_upserted(spark, result, ["SK_ID_BUREAU"])
