@@ -50,3 +50,8 @@ def test_surrogates_never_meet_real_values_or_each_other(spark):
 def test_empty_table(spark):
     assert run(spark, [None])[0] == [None]
     assert surrogates.pseudonymize(spark.createDataFrame([], "doc_id long, text string"), KEY).count() == 0
+
+
+def test_searching_by_line_finds_what_a_search_of_the_whole_text_finds():
+    text = "\n".join([*filter(None, TEXTS), "plain words", "", "\r", "Prof. Weber", "10.1.2.3", "x@y.example"])
+    assert [m[0] for m in surrogates.mentions(text)] == [m[0] for m in surrogates.PATTERN.finditer(text)]
