@@ -13,7 +13,8 @@ a column of billions of rows. ``exact_positions`` instead
    counts into per-slice offsets,
 4. adds each row's offset to its index inside the slice.
 
-Only step 1 shuffles the data; the offsets are tiny and joined back by the slice id.
+Only step 1 shuffles the data; the offsets are counted and broadcast unless there are very many groups.
+The number of slices is ``spark.sql.shuffle.partitions`` unless a caller gives one.
 """
 
 from __future__ import annotations
@@ -25,13 +26,8 @@ from riskfold.session import ensure_checkpoint_dir
 
 _PID, _MONO, _N, _FIRST, _BEFORE, _TOTAL = "_rk_pid", "_rk_mono", "_rk_n", "_rk_first", "_rk_before", "_rk_total"
 
-
-def range_partitions(df: DataFrame) -> int:
-    """Slices for the range shuffle: at least the shuffle-partition setting, and at least as many
-    as the input has partitions, so slice size follows the data size (file splits are sized by
-    ``spark.sql.files.maxPartitionBytes``) rather than staying fixed as the data grows."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+# Offset rows (a few numbers each) that are broadcast at most; more are joined by a shuffle.
+BROADCAST_ROWS = 200_000
 
 
 def _as_sort(c) -> Column:
@@ -48,9 +44,9 @@ def exact_positions(df: DataFrame, partition_by: list[str], order_by: list, name
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or range_partitions(df)
     sort_exprs = [F.col(c).asc_nulls_last() for c in partition_by] + [_as_sort(c) for c in order_by]
-    ranged = (df.repartitionByRange(parts, *sort_exprs)
+    slices = [num_partitions] if num_partitions else []
+    ranged = (df.repartitionByRange(*slices, *sort_exprs)
               .sortWithinPartitions(*sort_exprs)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MONO, F.monotonically_increasing_id())
@@ -67,8 +63,11 @@ def exact_positions(df: DataFrame, partition_by: list[str], order_by: list, name
         stats = stats.withColumn(_TOTAL, F.sum(_N).over(by_group))
         keep.append(F.col(_TOTAL))
     stats = stats.select(*keep)
+    if partition_by:
+        stats = stats.checkpoint(eager=True)
     # At most one row per (slice, group): never larger than the number of slices plus groups.
-    stats = F.broadcast(stats) if not partition_by else stats
+    if not partition_by or stats.count() <= BROADCAST_ROWS:
+        stats = F.broadcast(stats)
     cond = [F.col(_PID) == F.col("_rk_spid")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in partition_by]
     joined = ranged.join(stats, cond, "inner")
     out_cols = [F.col(c) for c in df.columns]
