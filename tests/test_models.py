@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import autoencoder as ae
 from riskfold.plans import modelling, predictions
+from riskfold.sources.files import with_roles
 from riskfold.sources.tables import read_table
 
 
@@ -67,3 +68,28 @@ def test_greedy_blend_never_loses_auc(spark, sf001):
     aucs = [r["auc"] for r in out]
     assert all(b > a for a, b in zip(aucs, aucs[1:]))
     assert (out[0]["w_net"], out[0]["w_trees"], out[0]["w_activations"]) == (0.1, 1.0, 0.1)
+
+
+def test_models_learn_from_every_column_of_a_stored_feature_table(spark, scratch_dir):
+    # Made up for the test: only the instalment column tells the label, and a fifth of it is missing.
+    rows = [(i, "train" if i < 160 else "test", i % 2 if i < 160 else None, 1.0 + i,
+             None if i % 5 == 0 else float(i % 2), None, i % 3 // 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "SK_ID_CURR long, split string, TARGET int, AMT_CREDIT float, "
+                                        "`INSTAL.LATE` float, never_known float, flag_owner int")
+    roles = {"AMT_CREDIT": "feature", "INSTAL.LATE": "feature", "never_known": "feature", "flag_owner": "flag"}
+    with_roles(table, roles).write.parquet(f"{scratch_dir}/features")
+    table = spark.read.parquet(f"{scratch_dir}/features")
+
+    modelling.gbt_cv(spark, "", modelling.CvConfig(n_runs=1, n_folds=2), f"{scratch_dir}/gbt",
+                     params=dict(modelling.GBT_PARAMS, maxIter=2), matrix=modelling.stored_tree_features(table))
+    assert spark.read.parquet(f"{scratch_dir}/gbt/auc").first()["auc"] > 0.9
+
+    neural = modelling.stored_linear_features(table)
+    assert set(neural.columns) == {"SK_ID_CURR", "split", "TARGET", "AMT_CREDIT", "INSTAL_LATE",
+                                   "flag_missing_INSTAL_LATE", "flag_owner"}
+    assert neural.count() == neural.drop("TARGET").dropna().count() == 200
+
+
+def test_training_rounds_end_at_the_epochs_to_probe():
+    assert ae.rounds(12, 5, {0, 1, 11}) == [[0], [1], [2, 3, 4, 5, 6], [7, 8, 9, 10, 11]]
+    assert ae.rounds(0, 5) == []
