@@ -71,9 +71,9 @@ def test_greedy_blend_never_loses_auc(spark, sf001):
 
 
 def test_models_learn_from_every_column_of_a_stored_feature_table(spark, scratch_dir):
-    # Made up for the test: only the instalment column tells the label, and a fifth of it is missing.
+    # Made up for the test: only the instalment column tells the label, and a fifth of it is missing or infinite.
     rows = [(i, "train" if i < 160 else "test", i % 2 if i < 160 else None, 1.0 + i,
-             None if i % 5 == 0 else float(i % 2), None, i % 3 // 2) for i in range(200)]
+             (None, float("inf"), float("nan"))[i % 3] if i % 5 == 0 else float(i % 2), None, i % 3 // 2) for i in range(200)]
     table = spark.createDataFrame(rows, "SK_ID_CURR long, split string, TARGET int, AMT_CREDIT float, "
                                         "`INSTAL.LATE` float, never_known float, flag_owner int")
     roles = {"AMT_CREDIT": "feature", "INSTAL.LATE": "feature", "never_known": "feature", "flag_owner": "flag"}
