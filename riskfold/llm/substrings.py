@@ -107,6 +107,11 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash. It is enough to find candidates, as their texts are compared later."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows one by one, so that only one shard is open at a time."""
     for i in range(batch.num_rows):
@@ -160,12 +165,12 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
                 distinct, own = hashes[first], bucket_of(hashes[first])
                 for bucket in np.unique(own):
                     chosen_ones = own == bucket
-                    yield rows({"bucket": [bucket], "shard": [row["shard"]], "hashes": [distinct[chosen_ones].tobytes()], "several": [np.packbits(several[chosen_ones]).tobytes()]},
+                    yield rows({"bucket": [bucket], "shard": [row["shard"]], "hashes": [_short(distinct[chosen_ones]).tobytes()], "several": [np.packbits(several[chosen_ones]).tobytes()]},
                                [pa.int32(), pa.string(), pa.binary(), pa.binary()])
 
     def merge(table: pa.Table) -> pa.Table:
         """Hashes that several shards or several documents of one shard hold, for each shard that holds them."""
-        lists = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
+        lists = [np.frombuffer(x.as_py(), np.uint32) for x in table["hashes"]]
         merged = np.sort(np.concatenate(lists))
         wanted = [merged[1:][merged[1:] == merged[:-1]]]
         wanted += [own[np.unpackbits(np.frombuffer(flags.as_py(), np.uint8), count=len(own)).astype(bool)] for own, flags in zip(lists, table["several"])]
@@ -180,15 +185,15 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
               .groupBy("bucket").applyInArrow(merge, "shard string, hashes binary").groupBy("shard").agg(F.collect_list("hashes").alias("hashes")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs with shared hashes: settled ones as starts (no bucket), the others as texts for their bucket."""
+        """Runs with shared hashes: settled ones as starts (no ids), the others as texts for their bucket."""
         for batch in batches:
             for row in _rows(batch):
                 data, bounds, ids = opened(row)
                 first, last, hashes, owners = _runs(data, bounds, length)
-                wanted = np.sort(np.frombuffer(b"".join(row["hashes"]), np.uint64))
+                wanted, short = np.sort(np.frombuffer(b"".join(row["hashes"]), np.uint32)), _short(hashes)
                 if not len(wanted) or not len(hashes):
                     continue
-                held = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+                held = wanted[np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)] == short
                 first, last, hashes, owners = first[held], last[held], hashes[held], ids[owners[held]]
                 whole = data.tobytes()
                 texts = [whole[a : b + length - 1] for a, b in zip(first.tolist(), last.tolist())]
@@ -197,7 +202,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
                     least[text] = min(owner, least.get(text, owner))
                 open_runs = np.array([owner == least[text] for text, owner in zip(texts, owners.tolist())], bool)
                 settled = np.stack([first[~open_runs], last[~open_runs]])
-                yield rows({"bucket": [None], "shard": [row["shard"]], "starts": [_pack(settled)], "ids": [None], "sizes": [None], "text": [None]}, kinds)
+                yield rows({"bucket": [int(row["shard"], 16) % buckets], "shard": [row["shard"]], "starts": [_pack(settled)], "ids": [None], "sizes": [None], "text": [None]}, kinds)
                 own = bucket_of(hashes)
                 own[~open_runs] = -1
                 order = np.lexsort((hashes, own))
@@ -209,14 +214,16 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
                                     "sizes": [_pack((last - first)[chosen_ones] + length - 1)], "text": [zstandard.compress(b"".join(texts[i] for i in chosen_ones), 3)]}, kinds)
 
     kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
-    (shards.join(shared, "shard").mapInArrow(cut, "bucket int, shard string, starts binary, ids binary, sizes binary, text binary")
-     .write.option("compression", "none").parquet(f"{folder}/runs"))
-    parts = spark.read.parquet(f"{folder}/runs")
+    parts = shards.join(shared, "shard").mapInArrow(cut, "bucket int, shard string, starts binary, ids binary, sizes binary, text binary")
 
     def settle(table: pa.Table) -> pa.Table:
         """Starts to remove for each shard, from the suffixes of all runs of a hash."""
         origin, starts, hashes, ids, texts = [], [], [], [], []
+        found: list[list] = [[] for _ in range(table.num_rows)]
         for number, row in enumerate(table.to_pylist()):
+            if row["ids"] is None:
+                found[number].append(_unpack(row["starts"], np.int64).reshape(2, -1))
+                continue
             places, own = _unpack(row["starts"], np.uint64).reshape(2, -1)
             sizes, text = _unpack(row["sizes"], np.int64), zstandard.decompress(row["text"])
             ends = np.cumsum(sizes)
@@ -225,13 +232,13 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
             starts.append(places.astype(np.int64))
             hashes.append(own)
             ids.append(_unpack(row["ids"], np.int64))
-        origin, starts, hashes, ids = map(np.concatenate, (origin, starts, hashes, ids))
-        order = np.argsort(hashes, kind="stable")
-        groups = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        order, groups, begin = np.empty(0, int), np.empty(0, int), 0
+        if texts:
+            origin, starts, hashes, ids = map(np.concatenate, (origin, starts, hashes, ids))
+            order = np.argsort(hashes, kind="stable")
+            groups = np.append(np.flatnonzero(np.diff(hashes[order])) + 1, len(order))
         total = np.cumsum([len(texts[i]) for i in order])
-        found: list[list] = [[] for _ in range(table.num_rows)]
-        begin = 0
-        for end in [*groups[1:].tolist(), len(order)]:  # hashes are taken together up to about a megabyte of text
+        for end in groups.tolist():  # hashes are taken together up to about a megabyte of text
             if end < len(order) and total[end - 1] - (total[begin - 1] if begin else 0) < 1 << 20:
                 continue
             own = order[begin:end]
@@ -243,8 +250,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
         packed = [_pack(np.concatenate(x, axis=1) if x else np.empty((2, 0), np.int64)) for x in found]
         return pa.table({"shard": table["shard"], "starts": pa.array(packed, pa.binary())})
 
-    gone = (parts.where("bucket is not null").groupBy("bucket").applyInArrow(settle, "shard string, starts binary")
-            .unionByName(parts.where("bucket is null").select("shard", "starts")).groupBy("shard").agg(F.collect_list("starts").alias("starts")))
+    gone = parts.groupBy("bucket").applyInArrow(settle, "shard string, starts binary").groupBy("shard").agg(F.collect_list("starts").alias("starts"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
