@@ -53,6 +53,20 @@ def test_odd_pages(spark):
     assert found == {0: text, 1: text, 2: text, 3: "", 4: "", 5: "plain 1 < 2 text", 6: "open", 7: "Tiny", None: ""}
 
 
+def test_wrappers_named_like_menus_keep_their_text():
+    article = "<h1>Head</h1><p>A long story about the town and its river.</p><p>It goes on for a while.</p>"
+    text = "Head\nA long story about the town and its river.\nIt goes on for a while."
+    side = "<div class='sidebar'>Short note <a href=x>More</a></div>"
+    for wrapper in ("class='content-sidebar-wrap'", "class=has-sidebar", "id='search-page'", "class='header share'"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div {wrapper}><{tag}>{article}</{tag}>{side}</div><div>© Town News</div></body>"
+            assert pages.main_text(page, pages.vote(page)) == pages.main_text(page, None) == text
+    # The host's path leads through a wrapper, also where readers wrote more than the author.
+    winner = pages.vote(f"<body><div class=has-sidebar><div id=post>{article}</div>{side}</div></body>")
+    page = f"<body><div class=has-sidebar><div id=post>Tiny</div>{side}</div><div class=comments>{article}</div></body>"
+    assert pages.main_text(page, winner) == "Tiny"
+
+
 @pytest.mark.parametrize("rule", attribution.RULES)
 def test_tokens_of_sections(spark, rule):
     rng = random.Random(1)
