@@ -136,7 +136,8 @@ class Page:
         """Path of the container with the page's main text; empty if the page has no text.
 
         That is the outermost article or main element on the way to the smallest container that holds
-        four fifths of the text, or this container itself.
+        four fifths of the text. Without one it is the outermost container around it that adds more
+        running text than links and legal notices.
         """
         shown = self.shown()
         every, running = [0] * len(shown), [0] * len(shown)
@@ -158,7 +159,12 @@ class Page:
         for depth, step in enumerate(best, 1):
             if step.split(".")[0] in _OWN_TEXT:
                 return ">".join(best[:depth])
-        return ">".join(best)
+        chosen = best
+        for depth in range(len(best) - 1, 0, -1):
+            more, runs = (x - y for x, y in zip(sizes[best[:depth]], sizes[chosen]))
+            if 2 * runs > more:
+                chosen = best[:depth]
+        return ">".join(chosen)
 
     def text(self, path: str) -> str | None:
         """Blocks of text on a path, one to a line; None if the page has no such container."""

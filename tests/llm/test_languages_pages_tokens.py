@@ -67,6 +67,14 @@ def test_wrappers_named_like_menus_keep_their_text():
     assert pages.main_text(page, winner) == "Tiny"
 
 
+def test_headings_and_leads_beside_the_body_stay():
+    body = "<p>" + "The story goes on and on. " * 8 + "</p>"
+    inner = f"<div id=post-7><h1>Head</h1><p>A lead of some words.</p><div class=body>{body}</div></div>"
+    page = f"<html><body><nav>Menu</nav>{inner}<div><a href=x>Imprint</a> <a href=y>Contact</a></div><div>© Town News</div></body></html>"
+    assert pages.vote(page).endswith("div.post-0")
+    assert pages.main_text(page, pages.vote(page)) == "Head\nA lead of some words.\n" + ("The story goes on and on. " * 8).strip()
+
+
 @pytest.mark.parametrize("rule", attribution.RULES)
 def test_tokens_of_sections(spark, rule):
     rng = random.Random(1)
