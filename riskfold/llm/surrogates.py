@@ -41,11 +41,13 @@ _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
 PATTERN = re.compile(
     r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
-    r"|(?P<secret>(?<![\w])(?=[A-Za-z]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)[-_]?[A-Za-z0-9_-]{16,})(?![\w]))"
+    r"|(?P<secret>(?<![\w])(?:(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)(?=[A-Za-z_-]*\d)[-_]?[A-Za-z0-9_-]{16,})(?![\w]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<number>(?<![\w.])(?:\+ ?)?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\w]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     rf"|(?P<person>\b{_TITLE}\.? {_NAME}(?: {_NAME})?)")
+#: What tells the type of a secret.
+_PREFIX = re.compile(r"(?:sk|pk|ghp|AKIA)?")
 #: Every value has a digit or an @, or begins with a title.
 _HINTS = re.compile(r"[@\d]"), re.compile(rf"{_TITLE}\.? ")
 
@@ -107,8 +109,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         made = f"{made}{re.sub('[^0-9]', '', local) and next(stream) % 90 + 10}@{host}.example"
         return made.upper() if value.isupper() else made
     out = []
+    kept = 2 if kind == "iban" else len(_PREFIX.match(value)[0]) if kind == "secret" else 0
     for at, c in enumerate(value):
-        if kind == "iban" and at < 2:
+        if at < kept:
             out.append(c)
         elif c.isdigit():
             out.append(str(next(stream) % 10))

@@ -40,6 +40,15 @@ def test_types_formats_and_coreference(spark):
     assert run(spark, TEXTS)[0] == found != run(spark, TEXTS, b"another")[0]
 
 
+def test_keys_of_every_prefix():
+    # Made-up keys that open nothing.
+    for prefix, rest in (("sk", "-abcdEFGHijklMNOP1234qrst"), ("sk", "_live_abcdefghijKLMNOP12"), ("pk", "_test_abcdefghijKLMNOP12"), ("ghp", "_abcdefghijKLMNOPqrst12"), ("AKIA", "ABCDEFGHIJKL12MN")):
+        new, counts = surrogates.replace(f'key = "{prefix}{rest}"', KEY, {})
+        assert counts == {"secret": 1} and rest not in new
+        assert re.fullmatch(rf'key = "{prefix}[\w-]{{{len(rest)}}}"', new)
+    assert surrogates.replace("sk-learn-without-any-number 1", KEY, {})[1] == {}
+
+
 def test_surrogates_never_meet_real_values_or_each_other(spark):
     numbers = [str(i) for i in range(1_000_000_000, 1_000_000_040)]
     taken = [surrogates.surrogate("number", n, KEY) for n in numbers[:5]]  # these surrogates are real numbers here
