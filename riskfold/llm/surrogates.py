@@ -32,11 +32,18 @@ NAMES = {
 }
 SYLLABLES = {"latin": "ba da fen gor hal ker lan mar nel por ras sim tor vel win zan".split(),
              "cyrillic": "ба вел гор дан зор кам лен мар нов пет ром сав тор фил".split()}
+_INITIALS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
 FEMALE = frozenset("mrs ms miss mme madame mlle frau sra señora señorita signora г-жа госпожа".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "f" for n in v}
 MALE = frozenset("mr sir monsieur herr sr señor signor г-н господин".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "m" for n in v}
 
 _TITLE = r"(?:Mrs?|Ms|Miss|Sir|Dr|Prof|Mme|Mlle|Madame|Monsieur|Frau|Herr|Sra?|Señora?|Señorita|Signora?|г-жа|г-н|Госпожа|Господин)"
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+_TITLES = rf"{_TITLE}(?:\.? {_TITLE})*\.? "
+#: Small words inside names, which stay, and words that begin a sentence after a name.
+PARTICLES = frozenset("van von der den de del della da di du dos das la le bin ibn al ter ten zu y e".split())
+_NO_NAMES = "The|This|That|He|She|It|They|We|You|And|But|In|On|At|Der|Die|Das|Er|Sie|Es|Und|El|Los|Ella|Le|Les|Il|Elle|Et|Он|Она|Это|Но"
+_UPPER = r"[^\W\d_a-zß-öø-ÿа-џ]"
+_NAME = rf"(?!(?:{_NO_NAMES}|{_TITLE})\b){_UPPER}(?:[^\W\d_]|['’](?={_UPPER})|-(?=[^\W\d_]))+"
+_NAME = rf"(?:{_UPPER}\. ?|{_UPPER} |(?:{'|'.join(sorted(PARTICLES))}) )*{_NAME}"
 #: Kinds of values, tried in this order at every place of a text.
 PATTERN = re.compile(
     r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)"
@@ -45,7 +52,7 @@ PATTERN = re.compile(
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<number>(?<![\w.])(?:\+ ?)?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\w]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    rf"|(?P<person>\b{_TITLE}\.? {_NAME}(?: {_NAME})?)")
+    rf"|(?P<person>\b{_TITLES}{_NAME}(?: {_NAME})*)")
 #: What tells the type of a secret.
 _PREFIX = re.compile(r"(?:sk|pk|ghp|AKIA)?")
 #: Every value has a digit or an @, or begins with a title.
@@ -68,11 +75,91 @@ def canonical(kind: str, value: str) -> str:
     """What all spellings of one value have in common."""
     if kind == "number":
         return re.sub(r"\D", "", value)
-    if kind == "person":
-        return " ".join(value.replace(".", "").split()[1:]).lower()
+    if kind in ("given", "surname"):
+        return value.lower()
     return re.sub(r"\s", "", value).lower()
 
 
+def _split_name(names: str) -> tuple[list[str], list[int], bool]:
+    """Words and what stands between them, the places of full names, and whether the first is a given name."""
+    words = re.split(r"([ .-]+)", names)
+    full = [i for i, word in enumerate(words) if len(word) > 1 and word[0].isalpha() and word not in PARTICLES]
+    return words, full, any(" " in word for word in words[full[0] : full[-1]])
+
+
+class People:
+    """The people that a document names with a title, to know them again without it.
+
+    Each word of a name has a surrogate of its own, so all forms of a name still belong together. A
+    given name's value holds the gender and the last name too: namesakes stay apart.
+    """
+
+    def __init__(self, mentions: list[str]):
+        self.given: dict[tuple[str, str], str] = {}  # gender by given and last name
+        self.last: dict[str, str] = {}  # last name by given name
+        self.surnames: set[str] = set()
+        spellings: set[str] = set()
+        single = []
+        for mention in mentions:
+            title = re.match(_TITLES, mention)[0]
+            words, full, has_given = _split_name(mention[len(title) :])
+            names = [words[i].lower() for i in full]
+            spellings.update(form for i in full for form in (words[i], words[i].upper(), words[i].capitalize()))
+            if not has_given:
+                single += names
+                continue
+            known = {*re.findall(r"[\w-]+", title.lower()), names[0]}
+            gender = "f" if known & FEMALE else "m" if known & MALE else "n"
+            if self.given.get((names[0], names[-1]), "n") == "n":
+                self.given[names[0], names[-1]] = gender
+            self.last.setdefault(names[0], names[-1])
+            self.surnames.update(names[1:])
+        self.surnames.update(name for name in single if name not in self.last)
+        some = "|".join(map(re.escape, sorted(spellings, key=lambda x: (-len(x), x))))
+        #: Mentions without a title.
+        self.bare = re.compile(rf"(?<!\w)(?:{some})(?:[ -](?:{some}))*(?!\w)") if some else None
+
+    def parts(self, names: str) -> Iterator[tuple[str, str, str]]:
+        """Every word of a name with its kind and value. What stays as it is has no kind."""
+        words, full, _ = _split_name(names)
+        last = words[full[-1]].lower()
+        for i, word in enumerate(words):
+            name = word.lower()
+            if i not in full:
+                yield word, "initial" if len(word) == 1 and word.isalpha() and word not in PARTICLES else "", last
+            elif i == full[0] != full[-1] and (name, last) in self.given:
+                yield word, "given", f"{self.given[name, last]} {name} {last}"
+            elif name in self.surnames:
+                yield word, "surname", name
+            else:
+                yield word, "given", f"{self.given[name, self.last[name]]} {name} {self.last[name]}"
+
+    def surrogate(self, names: str, key: bytes, attempts: dict[tuple[str, str], int]) -> str:
+        made = []
+        for word, kind, value in self.parts(names):
+            if kind == "initial":
+                letters = _INITIALS["cyrillic" if re.search("[А-Яа-яЁё]", word) else "latin"]
+                at = letters.find(word.upper()) + 1 + next(_stream(key, kind, value)) % (len(letters) - 1)
+                made.append(letters[at % len(letters)])
+            elif kind:
+                new = surrogate(kind, value, key, attempts.get((kind, value), 0))
+                made.append(new.upper() if word.isupper() else new)
+            else:
+                made.append(word)
+        return "".join(made)
+
+
+def values(text: str) -> Iterator[tuple[str, str, str]]:
+    """Kind, canonical value and spelling of everything in a text that gets a surrogate of its own."""
+    found = list(mentions(text))
+    people = People([m[0] for m in found if m.lastgroup == "person"])
+    for m in found:
+        if m.lastgroup == "person":
+            yield from ((kind, value, value) for _, kind, value in people.parts(re.sub(rf"^{_TITLES}", "", m[0])) if kind in ("given", "surname"))
+        else:
+            yield m.lastgroup, canonical(m.lastgroup, m[0]), m[0]
+
+
 def _stream(key: bytes, *parts: object) -> Iterator[int]:
     """Endless bytes that depend on the key and the parts."""
     block = 0
@@ -89,20 +176,16 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of one mention. Mentions with one canonical form differ only in format."""
     same = canonical(kind, value)
     stream = _stream(key, kind, same, attempt)
-    if kind == "person":
-        title, *names = value.split()
-        script = "cyrillic" if re.search("[а-яё]", same) else "latin"
-        words = {title.rstrip(".").lower(), *same.split()}
-        gender = "f" if words & FEMALE else "m" if words & MALE else "n"
-        first = NAMES[script, gender]
-        made = [first[next(stream) % len(first)]] if len(names) > 1 else []
-        made.append("".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(4)).capitalize())
-        return " ".join([title, *(n.upper() if old.isupper() and len(old) > 1 else n for n, old in zip(made, names))])
+    script = "cyrillic" if re.search("[а-яё]", same) else "latin"
+    if kind == "given":
+        first = [name for name in NAMES[script, same[0]] if name.lower() != same.split(" ")[1]]
+        return "-".join(first[next(stream) % len(first)] for _ in range(1 + attempt))
+    if kind == "surname":
+        return "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(4)).capitalize()
     if kind == "ip":
         return ".".join(str(1 + next(stream) % 254) for _ in range(4))
     if kind == "email":
         local, domain = value.rsplit("@", 1)
-        script = "cyrillic" if re.search("[а-яё]", same) else "latin"
         made = "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(5))
         places = _stream(key, "domain", domain.lower())
         host = "".join(SYLLABLES["latin"][next(places) % 16] for _ in range(3))
@@ -130,13 +213,33 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
 def replace(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and the number of replaced mentions by kind."""
     counts: dict[str, int] = {}
+    lines = [(line, list(PATTERN.finditer(line)) if may_hold_values(line) else []) for line in text.split("\n")]
+    people = People([m[0] for _, found in lines for m in found if m.lastgroup == "person"])
 
-    def put(found: re.Match) -> str:
-        kind = found.lastgroup
+    def count(kind: str) -> None:
         counts[kind] = counts.get(kind, 0) + 1
-        return surrogate(kind, found[0], key, attempts.get((kind, canonical(kind, found[0])), 0))
 
-    return "\n".join(PATTERN.sub(put, line) if may_hold_values(line) else line for line in text.split("\n")), counts
+    def put(found: re.Match) -> str:
+        count("person")
+        return people.surrogate(found[0], key, attempts)
+
+    def between(part: str) -> str:
+        return people.bare.sub(put, part) if people.bare else part
+
+    out = []
+    for line, found in lines:
+        at, new = 0, []
+        for m in found:
+            new.append(between(line[at : m.start()]))
+            kind, at = m.lastgroup, m.end()
+            count(kind)
+            if kind == "person":
+                title = re.match(_TITLES, m[0])[0]
+                new += [title, people.surrogate(m[0][len(title) :], key, attempts)]
+            else:
+                new.append(surrogate(kind, m[0], key, attempts.get((kind, canonical(kind, m[0])), 0)))
+        out.append("".join([*new, between(line[at:])]))
+    return "\n".join(out), counts
 
 
 def distinct_values(documents: DataFrame, *, text_column: str = "text") -> DataFrame:
@@ -148,15 +251,22 @@ def distinct_values(documents: DataFrame, *, text_column: str = "text") -> DataF
             for part in pieces(batch):
                 rows: dict[tuple, str] = {}
                 for text in part.column(1).to_pylist():
-                    for m in mentions(text):
-                        name = (m.lastgroup, canonical(m.lastgroup, m[0]))
-                        rows[name] = min(m[0], rows.get(name, m[0]))
+                    for kind, value, sample in values(text):
+                        rows[kind, value] = min(sample, rows.get((kind, value), sample))
                 columns = [[k for k, _ in rows], [v for _, v in rows], list(rows.values())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["kind", "value", "sample"])
 
     return texts.mapInArrow(find, "kind string, value string, sample string").groupBy("kind", "value").agg(F.min("sample").alias("sample"))
 
 
+def _identity(kind: str, value: str, made: str) -> str:
+    """What no other value may have: the canonical surrogate, for a given name among people of one last name."""
+    if kind == "given":
+        gender, _, last = value.split(" ")
+        made = f"{gender} {made} {last}"
+    return canonical(kind, made)
+
+
 def resolve_collisions(values: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``value`` and ``attempt`` of the values that can't have their first surrogate.
 
@@ -166,7 +276,7 @@ def resolve_collisions(values: DataFrame, key: bytes) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [canonical(k, surrogate(k, s, key, a)) for k, s, a in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))]
+            made = [_identity(k, s, surrogate(k, s, key, a)) for k, s, a in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.string())], ["kind", "value", "sample", "attempt", "made"])
 
     state = values.select("kind", "value", "sample", F.lit(0).alias("attempt"))
@@ -216,7 +326,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(body, *name) for body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for name in {(m.lastgroup, canonical(m.lastgroup, m[0])) for m in mentions(text)}]
+                    for name in {(kind, value) for kind, value, _ in values(text)}]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["body", "kind", "value"])
 
     return texts.where("text is not null").select(F.xxhash64("text").alias("body"), "text").mapInArrow(find, "body long, kind string, value string")

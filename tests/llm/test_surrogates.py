@@ -49,6 +49,21 @@ def test_keys_of_every_prefix():
     assert surrogates.replace("sk-learn-without-any-number 1", KEY, {})[1] == {}
 
 
+def test_whole_names_and_later_mentions(spark):
+    # Invented people.
+    texts = ["Mr Juan Carlos Pérez met Mr Smith-Jones, Dr O'Neill, Prof. Dr. J. R. Weber and Frau Anna von der Heide. Pérez left; O'Neill's car and Juan stayed.",
+             "Mr John Smith came. Mr Smith spoke.\nThen John Smith and SMITH left. The smithy is old.", "Mr James Smith and Mr Peter Smith"] + [f"Mr {a}{b}o Smith" for a in "BCDFG" for b in "aeiou"]
+    found, rows = run(spark, texts)
+    for name in ("Juan", "Carlos", "Pérez", "Smith", "Jones", "Neill", "J. R.", "Weber", "Anna", "Heide", "John", "SMITH"):
+        assert name not in "\n".join(found)
+    last, car, first = re.search(r"(\w+) left; (\w+)'s car and ([\w-]+) stayed", found[0]).groups()
+    assert re.match(rf"Mr {first} \w+ {last} met Mr \w+-\w+, Dr {car}, Prof\. Dr\. [A-Z]\. [A-Z]\. \w+ and Frau \w+ von der \w+\.", found[0])
+    first, last = re.match(r"Mr ([\w-]+) (\w+) came", found[1]).groups()
+    assert found[1] == f"Mr {first} {last} came. Mr {last} spoke.\nThen {first} {last} and {last.upper()} left. The smithy is old."
+    people = re.findall(r"Mr ([\w-]+ \w+)", "\n".join([found[1].split(".")[0], *found[2:]]))
+    assert len(set(people)) == len(people) == 28 and {p.split()[1] for p in people} == {last}
+
+
 def test_surrogates_never_meet_real_values_or_each_other(spark):
     numbers = [str(i) for i in range(1_000_000_000, 1_000_000_040)]
     taken = [surrogates.surrogate("number", n, KEY) for n in numbers[:5]]  # these surrogates are real numbers here
