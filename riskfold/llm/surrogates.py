@@ -173,7 +173,10 @@ def _checksum(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of one mention. Mentions with one canonical form differ only in format."""
+    """The replacement of one mention. Mentions with one canonical form differ only in format.
+
+    Names and addresses grow with each attempt, so there are always enough of them.
+    """
     same = canonical(kind, value)
     stream = _stream(key, kind, same, attempt)
     script = "cyrillic" if re.search("[а-яё]", same) else "latin"
@@ -181,12 +184,12 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         first = [name for name in NAMES[script, same[0]] if name.lower() != same.split(" ")[1]]
         return "-".join(first[next(stream) % len(first)] for _ in range(1 + attempt))
     if kind == "surname":
-        return "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(4)).capitalize()
+        return "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(4 + attempt)).capitalize()
     if kind == "ip":
         return ".".join(str(1 + next(stream) % 254) for _ in range(4))
     if kind == "email":
         local, domain = value.rsplit("@", 1)
-        made = "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(5))
+        made = "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(5 + attempt))
         places = _stream(key, "domain", domain.lower())
         host = "".join(SYLLABLES["latin"][next(places) % 16] for _ in range(3))
         made = f"{made}{re.sub('[^0-9]', '', local) and next(stream) % 90 + 10}@{host}.example"

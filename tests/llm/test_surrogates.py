@@ -64,6 +64,17 @@ def test_whole_names_and_later_mentions(spark):
     assert len(set(people)) == len(people) == 28 and {p.split()[1] for p in people} == {last}
 
 
+def test_more_values_than_short_surrogates(monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "da"] * 8)  # 16 surnames and 32 addresses at the first attempt
+    for kind, form in (("surname", "name{}"), ("email", "{}@mail.example"), ("given", "m {} smith")):
+        taken = set()
+        for i in range(300):
+            value = form.format("".join("abcdefghij"[int(d)] for d in str(i)))  # invented
+            made = next((m for a in range(12) if (m := surrogates.surrogate(kind, value, KEY, a)) not in taken), None)
+            assert made
+            taken.add(made)
+
+
 def test_surrogates_never_meet_real_values_or_each_other(spark):
     numbers = [str(i) for i in range(1_000_000_000, 1_000_000_040)]
     taken = [surrogates.surrogate("number", n, KEY) for n in numbers[:5]]  # these surrogates are real numbers here
