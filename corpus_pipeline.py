@@ -31,9 +31,9 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one of equal rows."""
+    """One document of each group of near duplicates, by runs of five words, and one of equal rows."""
     keyed = _with_key(documents)
-    kept = neardup.near_duplicates(keyed, id_column="row_key").where("kept").select("row_key").distinct()
+    kept = neardup.near_duplicates(keyed, id_column="row_key", width=5).where("kept").select("row_key").distinct()
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
