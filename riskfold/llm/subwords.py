@@ -1,6 +1,7 @@
 """Sampled SentencePiece encoding by forward filtering and backward sampling, and lossless decoding.
 
-A text is cut into units: a unit begins at every space, and a line break is a unit of its own. The
+A text is cut into units: a unit begins at every run of spaces, and a line break is a unit of its own.
+Long units, as in scripts without spaces, are cut further where no piece crosses, which changes no odds. The
 pieces of the vocabulary span a lattice over each unit. Forward filtering sums the weight of all
 segmentations up to every byte, backward sampling then draws one segmentation from the end. The
 draws depend only on the seed, the row's key and the unit's number, so a row is always encoded
@@ -14,6 +15,7 @@ are encoded by the byte pieces. So is a literal U+2581, which otherwise stands f
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +28,11 @@ from riskfold.llm.words import pieces as slices
 
 MODEL = "piece_bpe_32k.model"
 _MARK = "▁".encode()
-#: Units are cut after this many bytes, which only long strings without spaces reach.
+#: Units of more bytes are searched for places that no piece crosses.
 LONGEST = 32
+_UNIT_START = re.compile(rb"(?<! ) |\n")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.random.default_rng(8).integers(0, 1 << 63, (LONGEST, 256), np.uint64)
-#: Keeps the sums of weights in range. It is the same for all segmentations of a unit, so it changes no odds.
-_SCALE = 1e5 ** np.arange(LONGEST + 1)
 
 
 class Pieces:
@@ -92,23 +93,42 @@ class Pieces:
         return self.bytes[at][1:].tobytes()
 
 
-def _units(data: np.ndarray) -> np.ndarray:
-    """Starts of the units of a text that has a space in front."""
+def _units(data: np.ndarray, text_starts: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Starts of the units of joined texts."""
     first = (data == 32) | (data == 10)
+    first[1:] &= (data[1:] == 10) | (data[:-1] != 32)
     first[1:] |= data[:-1] == 10
-    first[0] = True
+    first[text_starts[text_starts < len(data)]] = True
     starts = np.flatnonzero(first)
     lengths = np.diff(starts, append=len(data))
-    if lengths.max() > LONGEST:
-        parts = -(-lengths // LONGEST)
-        starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    long = lengths > LONGEST
+    if long.any():
+        sizes = lengths[long]
+        places = np.arange(sizes.sum()) + np.repeat(starts[long] - np.cumsum(sizes) + sizes, sizes)
+        ends = np.repeat(starts[long] + sizes, sizes)
+        reach = places + 1
+        at, node, depth = np.arange(len(places)), np.zeros(len(places), np.int32), 0
+        while len(at):
+            node = pieces.next[node, pieces.classes[data[places[at] + depth]]]
+            at, node = at[node > 0], node[node > 0]
+            depth += 1
+            whole = at[pieces.ends[node] >= 0]
+            reach[whole] = places[whole] + depth
+            more = places[at] + depth < ends[at]
+            at, node = at[more], node[more]
+        first[places[1:][np.maximum.accumulate(reach)[:-1] <= places[1:]]] = True
+        starts = np.flatnonzero(first)
     return starts
 
 
 def _distinct(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One unit of each kind, the kind of every unit, and the units in the order of their kinds."""
     place = np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
-    hashes = mix(np.add.reduceat(_LETTERS[place, data], starts))
+    letters = _LETTERS[place % LONGEST, data]
+    if lengths.max() > LONGEST:
+        far = np.flatnonzero(place >= LONGEST)
+        letters[far] = mix(letters[far] + _GOLDEN * (place[far] // LONGEST).astype(np.uint64))
+    hashes = mix(np.add.reduceat(letters, starts))
     order = np.argsort(hashes)
     new = np.append(True, np.diff(hashes[order]) != 0)
     kinds = np.empty(len(starts), int)
@@ -123,7 +143,7 @@ def encode_batch(texts: list[bytes], keys: np.ndarray, pieces: Pieces, first_uni
     if not len(data):
         return [np.empty(0, np.int32) for _ in texts]
     text_starts = np.cumsum(sizes) - sizes
-    starts = _units(data)
+    starts = _units(data, text_starts, pieces)
     lengths = np.diff(starts, append=len(data))
     owner = np.searchsorted(text_starts, starts, side="right") - 1
     number = np.arange(len(starts)) - np.searchsorted(starts, text_starts)[owner]
@@ -142,7 +162,7 @@ def encode_batch(texts: list[bytes], keys: np.ndarray, pieces: Pieces, first_uni
     tails, heads, ids = [], [], []
     at, node = np.arange(len(letters)), np.zeros(len(letters), np.int32)
     tail = base[inside] + offset
-    for depth in range(LONGEST):
+    for depth in range(int(sizes_of.max())):
         node = pieces.next[node, classes[at + depth]]
         alive = node > 0
         at, node = at[alive], node[alive]
@@ -162,22 +182,21 @@ def encode_batch(texts: list[bytes], keys: np.ndarray, pieces: Pieces, first_uni
     order = np.argsort(heads, kind="stable")
     tails, heads, ids = tails[order], heads[order], ids[order]
 
-    # Forward filtering, by distance from the unit's start.
-    weights = pieces.weights[ids] * _SCALE[heads - tails]
+    # Forward filtering, by distance from the unit's start. Sums are logarithms, which stay in range in units of any length.
+    weights = np.log(pieces.weights)[ids]
     total = np.zeros(len(letters) + len(first))
-    total[base] = 1
-    reach = (heads - np.repeat(base, sizes_of + 1)[heads]).astype(np.uint8)
+    reach = (heads - np.repeat(base, sizes_of + 1)[heads]).astype(np.min_scalar_type(int(sizes_of.max())))
     by_reach = np.argsort(reach, kind="stable")
     cuts = np.cumsum(np.bincount(reach))
     for a, b in zip(cuts, cuts[1:]):
         edges = by_reach[a:b]
-        weights[edges] *= total[tails[edges]]
+        weights[edges] += total[tails[edges]]
         own = heads[edges]
         begin = np.flatnonzero(np.diff(own, prepend=-1))
-        total[own[begin]] = np.add.reduceat(weights[edges], begin)
+        total[own[begin]] = np.logaddexp.reduceat(weights[edges], begin)
 
     # Backward sampling for every unit at once, equal units side by side. Edges into a node lie together, with running shares from 0 to 1.
-    shares = weights / total[heads]
+    shares = np.exp(weights - total[heads])
     begin = np.flatnonzero(np.diff(heads, prepend=-1))
     running = np.cumsum(shares)
     running -= np.repeat(running[begin] - shares[begin], np.diff(begin, append=len(heads)))
@@ -209,13 +228,13 @@ def encode_batch(texts: list[bytes], keys: np.ndarray, pieces: Pieces, first_uni
 
 
 def encode_text(text: bytes, key: int, pieces: Pieces, part: int = 1 << 22) -> np.ndarray:
-    """Piece ids of one text of any length, taken in parts that end before a space."""
+    """Piece ids of one text of any length, taken in parts that end where a unit does."""
     text, at, done, found = b" " + text, 0, 0, []
     while at < len(text):
-        end = text.find(b" ", at + part) if at + part < len(text) else -1
-        own = text[at : end if end > 0 else len(text)]
+        end = _UNIT_START.search(text, at + part)
+        own = text[at : end.start() if end else len(text)]
         found += encode_batch([own], np.array([key], np.uint64), pieces, np.array([done]))
-        done += len(_units(np.frombuffer(own, np.uint8)))
+        done += len(_units(np.frombuffer(own, np.uint8), np.zeros(1, int), pieces))
         at += len(own)
     return np.concatenate(found)
 
