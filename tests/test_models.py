@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,14 @@ def test_gbt_cross_validation_scores_every_applicant(spark, sf001, scratch_dir):
     assert auc > 0.5
 
 
+def test_training_states_are_averaged_to_one_row(spark):
+    states = [(part, part + 1, 2.0, 1.0, ae.pack([np.full(3, float(part)), np.ones((2, 2))])) for part in range(70)]
+    [row] = ae.average_states(spark.createDataFrame(states, ae.STATE), len(states)).collect()
+    first, second = ae.unpack(row["state"])
+    assert np.allclose(first, np.average(np.arange(70), weights=np.arange(1, 71))) and np.allclose(second, 1)
+    assert (row["rows"], row["loss"]) == (70 * 71 // 2, 70) and np.isclose(row["steps"], 2)
+
+
 def test_autoencoder_loss_falls(spark, sf001, scratch_dir):
     config = ae.AutoencoderConfig(hidden=(16, 16), epochs=20, epochs_per_round=5, learning_rate=0.01)
     log = modelling.train_autoencoder(spark, sf001, config, f"{scratch_dir}/ae").orderBy("epoch").collect()
