@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import autoencoder as ae
+from riskfold.operators.boosting import BoostingConfig
 from riskfold.plans import modelling, predictions
 from riskfold.sources.files import with_roles
 from riskfold.sources.tables import read_table
@@ -35,8 +36,7 @@ def test_repeated_cv_matches_brute_force(spark, sf001, scratch_dir):
 
 def test_gbt_cross_validation_scores_every_applicant(spark, sf001, scratch_dir):
     config = modelling.CvConfig(n_runs=1, n_folds=3)
-    params = dict(modelling.GBT_PARAMS, maxIter=5)
-    out = modelling.gbt_cv(spark, sf001, config, f"{scratch_dir}/gbt", params=params)
+    out = modelling.gbt_cv(spark, sf001, config, f"{scratch_dir}/gbt", BoostingConfig(learning_rate=0.1, patience=20))
     n = read_table(spark, sf001, "application_train").count() + read_table(spark, sf001, "application_test").count()
     assert out.count() == n
     assert out.where((F.col("prediction") < 0) | (F.col("prediction") > 1)).count() == 0
@@ -90,7 +90,7 @@ def test_models_learn_from_every_column_of_a_stored_feature_table(spark, scratch
     table = spark.read.parquet(f"{scratch_dir}/features")
 
     modelling.gbt_cv(spark, "", modelling.CvConfig(n_runs=1, n_folds=2), f"{scratch_dir}/gbt",
-                     params=dict(modelling.GBT_PARAMS, maxIter=2), matrix=modelling.stored_tree_features(table))
+                     BoostingConfig(patience=5), matrix=modelling.stored_tree_features(table))
     assert spark.read.parquet(f"{scratch_dir}/gbt/auc").first()["auc"] > 0.9
 
     neural = modelling.stored_linear_features(table)
