@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import row_mean
 from riskfold.operators.metrics import approx_auc, exact_auc, histogram_bin, log_loss as log_loss_of
+from riskfold.operators.ranking import exact_positions
 from riskfold.session import ensure_checkpoint_dir, job_folder
 from riskfold.sources.store import read_predictions, read_submission, write_predictions, write_submission
 from riskfold.sources.tables import KEY, SPLIT, applicants, numeric_columns, read_table
@@ -289,3 +290,36 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     write_predictions(runs.where(F.col("run") == 2), store)
     write_predictions(runs.where((F.col("run") == 3) & (F.col(SPLIT) == "train")), store)
     return read_predictions(spark, store).select("model", "run", KEY, SPLIT, "prediction")
+
+
+def cv_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, run and fold of the stored cross-validation: predictions, positives and exact AUC of the held-out applicants.
+
+    Repeated rows count once; predictions that are missing or belong to no training applicant don't count.
+    """
+    stored = read_table(spark, data_dir, "cv_predictions", ["model", "run", "fold", KEY, "prediction"]).distinct()
+    labels = read_table(spark, data_dir, "application_train", [KEY, "TARGET"])
+    scored = stored.join(labels, KEY, "left").withColumn("prediction", F.when(F.col("TARGET").isNotNull(), F.col("prediction")))
+    return exact_auc(scored, ["model", "run", "fold"], "prediction", "TARGET", KEY)
+
+
+def gains_table(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Bands of equal size from the highest ``score`` to the lowest: default rate, lift, and share of all defaults up to the band.
+
+    ``scored`` has ``SK_ID_CURR``, ``score`` and ``TARGET``. Bands are cut by exact rank, and only one row per band is summed up further.
+    """
+    ranked = exact_positions(scored, [], [F.desc("score"), F.asc(KEY)], name="place", size_name="of")
+    banded = (ranked.groupBy((1 + F.floor(bands * F.col("place") / F.col("of"))).cast("int").alias("band"))
+              .agg(F.count(F.lit(1)).alias("applicants"), F.count_if(F.col("TARGET") == 1).alias("defaults"), F.min("score").alias("min_score"), F.max("score").alias("max_score")))
+    whole = Window.partitionBy(F.lit(0))
+    defaults, rate = F.sum("defaults").over(whole), F.col("defaults") / F.col("applicants")
+    caught = F.sum("defaults").over(whole.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return banded.select("*", rate.alias("default_rate"), F.try_divide(rate, defaults / F.sum("applicants").over(whole)).alias("lift"),
+                         F.try_divide(caught, defaults).alias("captured"))
+
+
+def score_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains table of the training applicants by the outside model's held-out score."""
+    scores = read_table(spark, data_dir, "outside_preds_valid", [KEY, "fold_id", PRED]).distinct().groupBy(KEY).agg(F.avg(PRED).alias("score"))
+    labels = read_table(spark, data_dir, "application_train", [KEY, "TARGET"])
+    return gains_table(scores.where("score is not null").join(labels, KEY))

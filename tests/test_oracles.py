@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from riskfold.plans import applicant, encodings, predictions, profiles, reports, statistics
+from riskfold.plans import applicant, encodings, predictions, profiles, repayment, reports, statistics
 from riskfold.plans.oracles import reference_sql
 from riskfold.sources import ingest, tables
 from riskfold.sources.tables import RAW_TABLES
@@ -58,12 +58,17 @@ QUERIES = {
     "bureau_overdue_by_credit_type": reports.bureau_overdue_by_credit_type,
     "previous_approval_rate_by_product": reports.previous_approval_rate_by_product,
     "applicant_risk_summary": reports.applicant_risk_summary,
+    "reconcile_instalments": repayment.reconcile_instalments,
+    "delinquency_by_loan_age": repayment.delinquency_by_loan_age,
+    "bureau_status_transitions": repayment.bureau_status_transitions,
+    "cv_fold_report": predictions.cv_fold_report,
+    "score_gains_table": predictions.score_gains_table,
 }
 
 
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "cv_predictions"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
