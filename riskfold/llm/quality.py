@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.words import NON_BLANK, byte_class, covered, map_texts, shingles, words
+from riskfold.llm.words import NON_BLANK, NON_BLANK_EXACT, byte_class, covered, map_texts, shingles, words
 
 #: Labelled documents used for training, at most; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 3000
@@ -42,7 +42,7 @@ _NOTICES = (b"rights reserved", b"cookie", b"licensed under", b"subscribe", b"co
 def measures(text: bytes) -> dict[str, int]:
     """Counts behind the rules: words, their characters, symbols, repeated lines and repeated words."""
     data = np.frombuffer(text, np.uint8)
-    _, _, hashes = words(text)
+    _, _, hashes = words(text, NON_BLANK_EXACT)
     windows = shingles(hashes, WINDOW_WORDS) if len(hashes) >= WINDOW_WORDS else hashes[:0]
     ordered = np.sort(windows)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])

@@ -2,7 +2,7 @@
 
 A text is handled as its UTF-8 bytes. Which bytes belong to words is a table of 256 booleans;
 multi-byte characters are always word characters, so no character is ever cut. Every word gets a
-64-bit hash of its bytes with A-Z read as a-z.
+64-bit hash of its bytes, usually with A-Z read as a-z.
 """
 
 from __future__ import annotations
@@ -32,19 +32,22 @@ def byte_class(members: bytes, *, invert: bool = False) -> np.ndarray:
     return ~table if invert else table
 
 
-_letters = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
+_exact_letters = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
+_letters = _exact_letters.copy()
 _letters[0x41:0x5B] = _letters[0x61:0x7B]
 
 
 class WordBytes:
-    """Which bytes belong to words (``inside``) and what each adds to a word's hash."""
+    """Which bytes belong to words (``inside``) and what each adds to a word's hash. With ``exact``, A-Z differ from a-z."""
 
-    def __init__(self, inside: np.ndarray):
-        self.inside, self.letters = inside, np.where(inside, _letters, np.uint64(0))
+    def __init__(self, inside: np.ndarray, exact: bool = False):
+        self.inside, self.letters = inside, np.where(inside, _exact_letters if exact else _letters, np.uint64(0))
 
 
 #: Everything except ASCII white space.
 NON_BLANK = WordBytes(byte_class(BLANKS, invert=True))
+#: The same, for words taken as they stand.
+NON_BLANK_EXACT = WordBytes(NON_BLANK.inside, exact=True)
 #: ASCII letters and digits, and every byte of a multi-byte character.
 ALPHANUMERIC = WordBytes(byte_class(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])))
 

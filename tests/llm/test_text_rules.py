@@ -167,10 +167,9 @@ def test_quality_measures(documents, rows):
     expected = []
     for doc, text, *_ in rows:
         t = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        folded = tokens(text)
         at = defaultdict(list)
         for i in range(len(t) - 7):
-            at[tuple(folded[i : i + 8])].append(i)
+            at[tuple(t[i : i + 8])].append(i)
         repeated = {j for places in at.values() if len(places) > 1 for i in places for j in range(i, i + 8)}
         split = [x for x in (text or "").split("\n") if tokens(x)]
         expected.append((doc, len(t), sum(map(len, t)), len(re.findall(r"[#*$%&|<>]", text or "")), len(split) - len(set(split)), len(repeated),
@@ -180,6 +179,12 @@ def test_quality_measures(documents, rows):
     assert all(r.kept == (not r.base_failed) for r in found)
 
 
+def test_words_in_capitals_repeat_only_capitals():
+    text = " ".join(f"word{i}" for i in range(20))
+    assert quality.measures(f"{text} {text.upper()}".encode())["n_repeat_words"] == 0
+    assert quality.measures(f"{text} {text}".encode())["n_repeat_words"] == 40
+
+
 def test_line_field_learns_and_decodes():
     rng = np.random.default_rng(2)
     sequences = []
