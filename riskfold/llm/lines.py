@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.session import shared_root
+from riskfold.session import remove_folder, shared_root
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,6 +65,8 @@ class LineRuns:
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._write(self._merged(full), level + 1)
+            for path in full:
+                remove_folder(self.spark, path)
             level += 1
 
     def frequent(self) -> DataFrame:
@@ -74,17 +76,18 @@ class LineRuns:
 
 
 def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                        min_length: int = 20, min_documents: int = 3, batches: int = 4, fanout: int = 2) -> DataFrame:
+                        min_length: int = 20, min_documents: int = 3, batches: int = 4, fanout: int = 2, folder: str | None = None) -> DataFrame:
     """All columns of ``documents``, the text without repeated lines, plus ``n_lines`` and ``n_dropped``.
 
     A line goes if its key has ``min_length`` characters or more and is found in ``min_documents``
     documents or more, except in the document with the largest id among these. A NULL or empty text
     is one empty line and comes back as an empty text. Ids are numbers; repeated rows of one id are one
     document for counting, and each row is cut by itself. Rows without an id keep their lines and
-    do not count. Columns of the input called ``n_lines`` or ``n_dropped`` are replaced.
+    do not count. Columns of the input called ``n_lines`` or ``n_dropped`` are replaced. The runs go to ``folder``, or to a
+    new one in the session's shared folder, and are needed until the result has been used.
     """
     spark = documents.sparkSession
-    folder = f"{shared_root(spark)}/line-runs-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_root(spark)}/line-runs-{uuid.uuid4().hex}"
     document, text = documents[id_column], F.coalesce(documents[text_column], F.lit(""))
 
     bounds = documents.agg(F.percentile_approx(document, [i / batches for i in range(1, batches)])).first()[0] or []

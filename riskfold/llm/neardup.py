@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.words import map_texts, mix, shingles, words
-from riskfold.session import ensure_checkpoint_dir
+from riskfold.session import ensure_checkpoint_dir, release
 
 #: Signature places and places in a band. Sets of similarity 0.8 miss all 32 bands once in 20 million.
 PLACES, BAND = 128, 4
@@ -111,6 +111,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     places = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     places = places.join(shared, "bucket").checkpoint()
+    release(documents.sparkSession)
     met = places.groupBy("node", "size").agg(F.sum("members").alias("met"))
     hubs = places.join(met, ["node", "size"]).groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("hub"))
     members = places.join(hubs, "bucket").select("bucket", "node", "size", "hub").checkpoint()
@@ -120,6 +121,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).join(sources.select("id").distinct(), "id")
     sets = (map_texts(texts, lambda text: ((found := shingle_set(text, width)).view(np.int64), int(found.sum().view(np.int64))),
                       "shingles array<long>, node long", id_column="id").dropDuplicates(["node"]).select("node", "shingles").checkpoint())
+    release(documents.sparkSession)
 
     slack = (100 - percent) / (100 + percent)  # of the sizes of two linked sets, at most this share lies in one of them only
 
@@ -139,6 +141,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
                 .withColumn("differs", F.concat(F.array_except("left", "right"), F.array_except("right", "left")))
                 .withColumn("linked", similar((F.col("size") + F.col("hub_size") - F.size("differs")) / 2, F.col("size"), F.col("hub_size")))
                 .select("node", "hub", "size", "hub_size", "linked", "differs").checkpoint())
+    release(documents.sparkSession)
     at_hub = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     # Two sets x and y, x not linked with the hub h, are similar enough only if 2 * |dx & dy| >= |dx| + |dy| - slack * (|x| + |y|),
@@ -153,6 +156,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
                .select("*", F.posexplode("order").alias("place", "entry"))
                .select("hub", "node", "size", "linked", "distance", F.col("entry.shingle").alias("shingle"), (F.size("order") - F.col("place")).alias("left"), least.alias("least"))
                .where(2 * F.col("left") >= F.col("least") - 1e-6).drop("least").checkpoint())
+    release(documents.sparkSession)
     x, y = ordered.where("not linked").alias("x"), ordered.alias("y")
     needed = F.col("x.distance") + F.col("y.distance") - slack * (F.col("x.size") + F.col("y.size"))
     beside = (x.join(y, ["hub", "shingle"]).where("x.node < y.node or (y.linked and x.node != y.node)")
@@ -163,6 +167,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     rooted = members.select("bucket", "node", "size").join(own_hub, "node")
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.min("best").alias("h"), F.max("best").alias("i")).where("r < s and h < i").select("bucket")
     rest = rooted.join(mixed, "bucket").checkpoint()
+    release(documents.sparkSession)
     across = (rest.alias("x").join(rest.alias("y"), "bucket").where("x.root < y.root and x.best != y.best")
               .where(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
