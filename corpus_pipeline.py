@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import contamination, lines, neardup, quality, subwords
-from riskfold.session import job_folder
+from riskfold.session import job_folder, remove_folder
+
+
+#: Where the stage that ran last keeps what it needs until its result is written, by session.
+_working: dict[str, str] = {}
+
+
+def _working_folder(spark: SparkSession, stage: str) -> str:
+    """A new folder for a stage's own files. Those of the stage before are deleted, as its result is written by now."""
+    session = spark.sparkContext.applicationId
+    if session in _working:
+        remove_folder(spark, _working[session])
+    _working[session] = job_folder(spark, stage)
+    return _working[session]
 
 
 def _with_key(documents: DataFrame) -> DataFrame:
@@ -26,12 +39,13 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that many of them repeat; a document may become empty."""
-    cut = lines.drop_repeated_lines(documents)
+    cut = lines.drop_repeated_lines(documents, folder=_working_folder(spark, "line-runs"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by runs of five words, and one of equal rows."""
+    _working_folder(spark, "near-duplicates")
     keyed = _with_key(documents)
     kept = neardup.near_duplicates(keyed, id_column="row_key", width=5).where("kept").select("row_key").distinct()
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
@@ -40,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth of the words is benchmark text."""
     keyed = _with_key(documents)
-    index = contamination.store_index(keyed, id_column="row_key")
+    index = contamination.store_index(keyed, _working_folder(spark, "term-index"), id_column="row_key")
     found = contamination.contaminated(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     hit = contamination.words_hit("hits")
     return keyed.join(found.where((hit > 0) & (20 * hit >= F.col("n_words"))).select(F.col("id").alias("row_key")), "row_key", "left_anti").drop("row_key")
@@ -48,6 +62,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 def encode(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Sampled vocabulary pieces of every document that is left."""
+    _working_folder(spark, "encoding")
     return subwords.encode(documents)
 
 

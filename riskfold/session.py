@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -67,3 +68,18 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_root(spark)}/riskfold-jobs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no frame needs any more.
+
+    It does so when the driver's JVM collects garbage, which may take longer than a job with many steps has disk for.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made for its own use."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
