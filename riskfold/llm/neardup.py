@@ -137,41 +137,45 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
         common = F.size(F.array_intersect("left", "right"))
         return with_sets(pairs.distinct(), "a", "b").where(similar(common, F.size("left"), F.size("right"))).select("a", "b").checkpoint()
 
-    compared = (with_sets(stars.where("node != hub"), "node", "hub")
-                .withColumn("differs", F.concat(F.array_except("left", "right"), F.array_except("right", "left")))
-                .withColumn("linked", similar((F.col("size") + F.col("hub_size") - F.size("differs")) / 2, F.col("size"), F.col("hub_size")))
-                .select("node", "hub", "size", "hub_size", "linked", "differs").checkpoint())
-    release(documents.sparkSession)
-    at_hub = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-
-    # Two sets x and y, x not linked with the hub h, are similar enough only if 2 * |dx & dy| >= |dx| + |dy| - slack * (|x| + |y|),
-    # where dx and dy are their differences from h; this is never 0. With shingles in one order, rare ones first, the first
-    # one they share must therefore have enough others behind it in both differences.
-    open_hubs = compared.groupBy("hub").agg(F.count("*").alias("nodes"), F.min("linked").alias("all_linked")).where("nodes > 1 and not all_linked").select("hub")
-    differing = compared.join(open_hubs, "hub").select("hub", "node", "size", "hub_size", "linked", F.size("differs").alias("distance"), F.explode("differs").alias("shingle"))
-    common = differing.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    least = F.when(F.col("linked"), F.col("distance") + slack * (F.col("hub_size") - F.col("size"))).otherwise(F.col("distance") - slack * (F.col("hub_size") + F.col("size")))
-    ordered = (differing.join(common, ["hub", "shingle"]).groupBy("hub", "node", "size", "hub_size", "linked", "distance")
-               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
-               .select("*", F.posexplode("order").alias("place", "entry"))
-               .select("hub", "node", "size", "linked", "distance", F.col("entry.shingle").alias("shingle"), (F.size("order") - F.col("place")).alias("left"), least.alias("least"))
-               .where(2 * F.col("left") >= F.col("least") - 1e-6).drop("least").checkpoint())
-    release(documents.sparkSession)
-    x, y = ordered.where("not linked").alias("x"), ordered.alias("y")
-    needed = F.col("x.distance") + F.col("y.distance") - slack * (F.col("x.size") + F.col("y.size"))
-    beside = (x.join(y, ["hub", "shingle"]).where("x.node < y.node or (y.linked and x.node != y.node)")
-              .where(2 * F.least("x.left", "y.left") >= needed - 1e-6).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    links = at_hub.unionByName(confirmed(beside))
-
+    def linked_at(stars: DataFrame) -> DataFrame:
+        """Links of nodes with their hub, and among the nodes of one hub that have different roots."""
+        compared = (with_sets(stars.where("node != hub"), "node", "hub")
+                    .withColumn("differs", F.concat(F.array_except("left", "right"), F.array_except("right", "left")))
+                    .withColumn("linked", similar((F.col("size") + F.col("hub_size") - F.size("differs")) / 2, F.col("size"), F.col("hub_size")))
+                    .select("node", "hub", "size", "hub_size", "root", "linked", "differs").checkpoint())
+        release(documents.sparkSession)
+        at_hub = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+        # Two sets x and y, x not linked with the hub h, are similar enough only if 2 * |dx & dy| >= |dx| + |dy| - slack * (|x| + |y|),
+        # where dx and dy are their differences from h; this is never 0. With shingles in one order, rare ones first, the first
+        # one they share must therefore have enough others behind it in both differences.
+        open_hubs = (compared.groupBy("hub").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.min("linked").alias("all_linked"))
+                     .where("r < s and not all_linked").select("hub"))
+        kept = ["hub", "node", "size", "hub_size", "root", "linked"]
+        differing = compared.join(open_hubs, "hub").select(*kept, F.size("differs").alias("distance"), F.explode("differs").alias("shingle"))
+        common = differing.groupBy("hub", "shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("holders")).where("r < s").drop("r", "s")
+        least = F.when(F.col("linked"), F.col("distance") + slack * (F.col("hub_size") - F.col("size"))).otherwise(F.col("distance") - slack * (F.col("hub_size") + F.col("size")))
+        ordered = (differing.join(common, ["hub", "shingle"]).groupBy(*kept, "distance")
+                   .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+                   .select("*", F.posexplode("order").alias("place", "entry"))
+                   .select("hub", "node", "size", "root", "linked", "distance", F.col("entry.shingle").alias("shingle"), (F.size("order") - F.col("place")).alias("left"), least.alias("least"))
+                   .where(2 * F.col("left") >= F.col("least") - 1e-6).drop("least").checkpoint())
+        release(documents.sparkSession)
+        x, y = ordered.where("not linked").alias("x"), ordered.alias("y")
+        needed = F.col("x.distance") + F.col("y.distance") - slack * (F.col("x.size") + F.col("y.size"))
+        beside = (x.join(y, ["hub", "shingle"]).where("x.root != y.root and (x.node < y.node or y.linked)")
+                  .where(2 * F.least("x.left", "y.left") >= needed - 1e-6).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+        return at_hub.unionByName(confirmed(beside))
+
+    links = linked_at(stars.withColumn("root", F.col("node")))
+
+    # Nodes that met in a bucket but were compared with different hubs, and are still apart, are compared with the bucket's own hub.
     own_hub = stars.select("node", F.col("hub").alias("best")).join(connected(links), "node", "left").select("node", "best", F.coalesce("root", "node").alias("root"))
-    rooted = members.select("bucket", "node", "size").join(own_hub, "node")
+    rooted = members.join(own_hub, "node")
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.min("best").alias("h"), F.max("best").alias("i")).where("r < s and h < i").select("bucket")
-    rest = rooted.join(mixed, "bucket").checkpoint()
+    rest = (rooted.join(mixed, "bucket").select("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), "root").distinct().checkpoint())
     release(documents.sparkSession)
-    across = (rest.alias("x").join(rest.alias("y"), "bucket").where("x.root < y.root and x.best != y.best")
-              .where(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    roots = connected(links.unionByName(confirmed(across)))
+    roots = connected(links.unionByName(linked_at(rest)))
 
     grouped = nodes.select("node", "s2", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     owners = grouped.join(grouped.groupBy("root").agg(F.min("id").alias("owner")), "root").select(F.col("node").alias("s1"), "s2", "owner")
