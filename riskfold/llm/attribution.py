@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before pieces are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
+#: White space too long for the pattern, whose search for its end would overflow the stack.
+_LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 class Tokenizer:
@@ -37,9 +40,23 @@ class Tokenizer:
         for token, rank in table.items():
             self.lengths[rank] = len(token)
 
+    def encode(self, text: str) -> list[int]:
+        """Tokens of the whole text, as the pattern splits it.
+
+        The pattern makes one unit of a run of white space, without its last character if a word
+        follows. Long runs are cut out and encoded as such units.
+        """
+        tokens, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            tokens += self.encoding.encode_ordinary(text[at : gap.start()])
+            tokens += self.encoding._encode_single_piece(text[gap.start() : end])
+            at = end
+        return tokens + self.encoding.encode_ordinary(text[at:])
+
     def ends(self, text: str) -> np.ndarray:
         """The byte at which each token ends."""
-        return np.cumsum(self.lengths[np.array(self.encoding.encode_ordinary(text), np.int64)])
+        return np.cumsum(self.lengths[np.array(self.encode(text), np.int64)])
 
 
 def allocate(ends: np.ndarray, starts_of: np.ndarray, ends_of: np.ndarray, rule: str = "first") -> np.ndarray:
@@ -67,7 +84,8 @@ def count_tokens(documents: DataFrame, *, id_column: str = "doc_id", text_column
 
     ``sections_column`` holds sorted spans that don't overlap, as an array of (start, end) in
     characters; without it, the lines that aren't empty are the sections. ``n_outside`` counts tokens
-    that touch no section, such as line breaks. NULL and empty texts have no tokens.
+    that touch no section, such as line breaks. NULL and empty texts have no tokens. Repeated rows are
+    counted each on its own, and an empty table gives an empty one.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

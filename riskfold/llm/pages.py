@@ -28,6 +28,9 @@ SKIPPED = RAW | frozenset("head nav header footer aside form button menu dialog"
 SKIPPED_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal "
                           "newsletter subscribe sidebar nav navbar navigation menu breadcrumb breadcrumbs header footer comment comments "
                           "disqus share social related complementary contentinfo search".split())
+#: Words in a name that mark readers' comments, unless the name only says whether there are any, as in "has-comments".
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+_COMMENT_STATES = frozenset("has no with without enabled disabled open closed on off".split())
 CONTAINERS = frozenset("html body main article section div td".split()) | SKIPPED
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table thead tbody tfoot tr caption blockquote pre hr figure figcaption address details summary center fieldset".split())
 _OWN_TEXT = frozenset({"article", "main"})
@@ -46,6 +49,7 @@ class Page:
 
     def __init__(self, page: str):
         self.parents, self.steps, self.tags, self.named = [0], ["*"], [""], [False]
+        self.comments = [False]  # whether a container lies in readers' comments
         self.parts: list[tuple[int, str | None, bool]] = []
         path, tags = [0], [""]
         hidden = 0  # depth of the outermost skipped element, from 1
@@ -91,6 +95,8 @@ class Page:
         self.steps.append(".".join([tag, *sorted({re.sub(r"\d+", "0", x) for x in names.split()})]))
         self.tags.append(tag)
         self.named.append(tag not in _NEVER_NAMED and not SKIPPED_WORDS.isdisjoint(re.findall(r"[a-z]+", names)))
+        self.comments.append(self.comments[parent] or (tag not in ("html", "body") and any(
+            not COMMENT_WORDS.isdisjoint(words) and _COMMENT_STATES.isdisjoint(words) for words in (re.findall(r"[a-z]+", x) for x in names.split()))))
 
     def sums(self, values: list[int]) -> list[int]:
         """For each container, the values of it and of all containers in it."""
@@ -103,17 +109,18 @@ class Page:
         """Containers that are named like a menu or notice, but are laid around the page's main text.
 
         They hold most of the running text, the longest article or main element, or the longest text
-        that no other name or such element sets apart.
+        that no other name or such element sets apart. Readers' comments are never main text, however
+        long they are.
         """
         if not any(self.named):
             return set()
         running, apart = [0] * len(self.steps), [0] * len(self.steps)
         group = [0] * len(self.steps)
-        own = [i for i, tag in enumerate(self.tags) if tag in _OWN_TEXT]
+        own = [i for i, tag in enumerate(self.tags) if tag in _OWN_TEXT and not self.comments[i]]
         for i in range(1, len(group)):
             group[i] = i if self.named[i] or self.tags[i] in _OWN_TEXT else group[self.parents[i]]
         for i, text, runs in self.parts:
-            if runs and text:
+            if runs and text and not self.comments[i]:
                 running[i] += len(text.strip())
                 apart[group[i]] += len(text.strip())
         running = self.sums(running)
@@ -129,7 +136,7 @@ class Page:
         wrappers = self.wrappers()
         shown = [True]
         for i in range(1, len(self.steps)):
-            shown.append(shown[self.parents[i]] and (not self.named[i] or i in wrappers or i in on_path))
+            shown.append(shown[self.parents[i]] and not self.comments[i] and (not self.named[i] or i in wrappers or i in on_path))
         return shown
 
     def vote(self) -> str:

@@ -33,35 +33,64 @@ NAMES = {
 SYLLABLES = {"latin": "ba da fen gor hal ker lan mar nel por ras sim tor vel win zan".split(),
              "cyrillic": "ба вел гор дан зор кам лен мар нов пет ром сав тор фил".split()}
 _INITIALS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
-FEMALE = frozenset("mrs ms miss mme madame mlle frau sra señora señorita signora г-жа госпожа".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "f" for n in v}
-MALE = frozenset("mr sir monsieur herr sr señor signor г-н господин".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "m" for n in v}
+#: Given names that tell a person when a last name follows. Names that are also common words or places are left out.
+GIVEN = {
+    "f": """Alice Amanda Amy Andrea Angela Anna Anne Barbara Carla Carmen Carol Catherine Christina Christine Claudia Cynthia Deborah Diana
+        Donna Elena Elizabeth Emily Emma Eva Fatima Hannah Heather Helen Ingrid Isabel Jane Janet Jennifer Jessica Joan Julia Julie Karen
+        Katherine Kathleen Laura Linda Lisa Lucia Margaret Maria Marie Martha Mary Megan Michelle Monika Nancy Natalie Nicole Olga Pamela
+        Patricia Rachel Rebecca Ruth Sabine Samantha Sandra Sara Sarah Sharon Sofia Sophie Stephanie Susan Teresa Ursula""".split(),
+    "m": """Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Dennis Donald Edward Eric
+        Fernando François Gary George Giovanni Giuseppe Gregory Hans Henry Jacob James Jason Javier Jean Jeffrey Jerry John Jonathan José
+        Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Larry Luis Manuel Matthew Michael Miguel Mohammed Nicholas Patrick Paul Pedro Peter
+        Philip Pierre Raymond Richard Robert Ronald Ryan Scott Stefan Stephen Steven Thomas Timothy Walter William Wolfgang""".split(),
+}
+FEMALE = frozenset("mrs ms miss mme madame mlle frau sra señora señorita signora г-жа госпожа".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "f" for n in v} | {n.lower() for n in GIVEN["f"]}
+MALE = frozenset("mr sir monsieur herr sr señor signor г-н господин".split()) | {n.lower() for k, v in NAMES.items() if k[1] == "m" for n in v} | {n.lower() for n in GIVEN["m"]}
 
 _TITLE = r"(?:Mrs?|Ms|Miss|Sir|Dr|Prof|Mme|Mlle|Madame|Monsieur|Frau|Herr|Sra?|Señora?|Señorita|Signora?|г-жа|г-н|Госпожа|Господин)"
-_TITLES = rf"{_TITLE}(?:\.? {_TITLE})*\.? "
+#: Offices by which people are addressed instead of a name, or before it.
+_OFFICE = "(?:President|Chairman|Chairwoman|Speaker|Minister|Secretary|Ambassador|Senator|Governor|Chancellor|Mayor|Justice)"
+_TITLES = rf"{_TITLE}(?:\.? (?:{_TITLE}|{_OFFICE}))*\.? "
+_LEAD = re.compile(rf"(?:{_TITLES})?")
 #: Small words inside names, which stay, and words that begin a sentence after a name.
 PARTICLES = frozenset("van von der den de del della da di du dos das la le bin ibn al ter ten zu y e".split())
 _NO_NAMES = "The|This|That|He|She|It|They|We|You|And|But|In|On|At|Der|Die|Das|Er|Sie|Es|Und|El|Los|Ella|Le|Les|Il|Elle|Et|Он|Она|Это|Но"
 _UPPER = r"[^\W\d_a-zß-öø-ÿа-џ]"
-_NAME = rf"(?!(?:{_NO_NAMES}|{_TITLE})\b){_UPPER}(?:[^\W\d_]|['’](?={_UPPER})|-(?=[^\W\d_]))+"
+_NAME = rf"(?!(?:{_NO_NAMES}|{_TITLE}|{_OFFICE})\b){_UPPER}(?:[^\W\d_]|['’](?={_UPPER})|-(?=[^\W\d_]))+"
 _NAME = rf"(?:{_UPPER}\. ?|{_UPPER} |(?:{'|'.join(sorted(PARTICLES))}) )*{_NAME}"
+_KNOWN = rf"\b(?:{'|'.join(GIVEN['f'] + GIVEN['m'])})(?= {_UPPER})"
+#: A name after these words has no title and may be any.
+_INTRODUCTION = r"(?:(?<=[Mm]y name is )|(?<=[Ii]ch heiße )|(?<=[Mm]e llamo )|(?<=[Jj]e m'appelle )|(?<=[Мм]еня зовут ))"
+#: Telephone, card and account numbers by their groups of digits. Dates, decimals, book numbers and
+#: counts in groups of three have other groups.
+_DATE = r"\d{1,2}[./-]\d{1,2}[./-]\d{2,4}(?!\d)|(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:[0-2]\d|3[01])(?:\d{4}|\d{6})(?!\d)"
+_NUMBER = (
+    r"\+ ?\(?\d(?:[ ().-]{0,2}\d){7,14}"  # with a country code
+    r"|(?:\d{1,3}[ .-])?\(\d{2,5}\)(?:[ .-]?\d){6,9}"  # with an area code in brackets
+    r"|(?:\d{1,3}[ .-])?\d{3}[ .-]\d{3,4}[ .-]\d{4}"
+    r"|0\d{1,4}(?:[ /.-]{0,2}\d){6,9}"
+    r"|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"  # cards
+    r"|(?!97[89]\d{10}(?!\d))\d{10,19}")
 #: Kinds of values, tried in this order at every place of a text.
 PATTERN = re.compile(
     r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
     r"|(?P<secret>(?<![\w])(?:(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)(?=[A-Za-z_-]*\d)[-_]?[A-Za-z0-9_-]{16,})(?![\w]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
-    r"|(?P<number>(?<![\w.])(?:\+ ?)?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\w]))"
+    rf"|(?P<number>(?<!\w)(?<!\d[.,:/-])(?<!ISBN )(?<!ISBN:)(?<!ISBN: )(?!{_DATE})(?:{_NUMBER})(?!\w|[.,:-]\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    rf"|(?P<person>\b{_TITLES}{_NAME}(?: {_NAME})*)")
+    rf"|(?P<person>(?:\b{_TITLES}{_NAME}|{_KNOWN}(?: {_UPPER}\.)? {_NAME}|{_INTRODUCTION}{_NAME})(?: {_NAME})*)")
 #: What tells the type of a secret.
 _PREFIX = re.compile(r"(?:sk|pk|ghp|AKIA)?")
-#: Every value has a digit or an @, or begins with a title.
-_HINTS = re.compile(r"[@\d]"), re.compile(rf"{_TITLE}\.? ")
+#: Every value has a digit or an @, or is a name after a title, a given name or an introduction.
+_HINTS = re.compile(r"[@\d]"), re.compile(rf"{_TITLE}\.? "), re.compile("name is |heiße |llamo |appelle |зовут ")
+_TWO_NAMES = re.compile(rf"[A-Z][^\W\d_]+ {_UPPER}")
+_KNOWN_NAME = re.compile(_KNOWN)
 
 
 def may_hold_values(line: str) -> bool:
     """Whether to search a line at all. This is quick, and most lines have nothing to find."""
-    return any(hint.search(line) for hint in _HINTS)
+    return any(hint.search(line) for hint in _HINTS) or bool(_TWO_NAMES.search(line) and _KNOWN_NAME.search(line))
 
 
 def mentions(text: str) -> Iterator[re.Match]:
@@ -88,7 +117,7 @@ def _split_name(names: str) -> tuple[list[str], list[int], bool]:
 
 
 class People:
-    """The people that a document names with a title, to know them again without it.
+    """The people that a document names in full or with a title, to know them again by any part of it.
 
     Each word of a name has a surrogate of its own, so all forms of a name still belong together. A
     given name's value holds the gender and the last name too: namesakes stay apart.
@@ -101,7 +130,7 @@ class People:
         spellings: set[str] = set()
         single = []
         for mention in mentions:
-            title = re.match(_TITLES, mention)[0]
+            title = _LEAD.match(mention)[0]
             words, full, has_given = _split_name(mention[len(title) :])
             names = [words[i].lower() for i in full]
             spellings.update(form for i in full for form in (words[i], words[i].upper(), words[i].capitalize()))
@@ -155,7 +184,7 @@ def values(text: str) -> Iterator[tuple[str, str, str]]:
     people = People([m[0] for m in found if m.lastgroup == "person"])
     for m in found:
         if m.lastgroup == "person":
-            yield from ((kind, value, value) for _, kind, value in people.parts(re.sub(rf"^{_TITLES}", "", m[0])) if kind in ("given", "surname"))
+            yield from ((kind, value, value) for _, kind, value in people.parts(_LEAD.sub("", m[0], count=1)) if kind in ("given", "surname"))
         else:
             yield m.lastgroup, canonical(m.lastgroup, m[0]), m[0]
 
@@ -237,7 +266,7 @@ def replace(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tupl
             kind, at = m.lastgroup, m.end()
             count(kind)
             if kind == "person":
-                title = re.match(_TITLES, m[0])[0]
+                title = _LEAD.match(m[0])[0]
                 new += [title, people.surrogate(m[0][len(title) :], key, attempts)]
             else:
                 new.append(surrogate(kind, m[0], key, attempts.get((kind, canonical(kind, m[0])), 0)))
@@ -297,7 +326,7 @@ def resolve_collisions(values: DataFrame, key: bytes) -> DataFrame:
 def pseudonymize(documents: DataFrame, key: bytes, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, the ``text`` with surrogates and the number of replaced mentions by kind.
 
-    A NULL text stays NULL. ``key`` is the secret: without it surrogates can't be traced back, and
+    A NULL text stays NULL, and repeated rows stay with equal texts. ``key`` is the secret: without it surrogates can't be traced back, and
     with the same key and corpus they come out the same.
     """
     moved = resolve_collisions(distinct_values(documents, text_column=text_column), key)

@@ -67,6 +67,15 @@ def test_wrappers_named_like_menus_keep_their_text():
     assert pages.main_text(page, winner) == "Tiny"
 
 
+def test_comments_longer_than_the_article_stay_out(spark):
+    comments = "<p>" + "Readers write a great many words below a short story. " * 20 + "</p>"  # invented
+    for article in ("<article><h1>Head</h1><p>Short story.</p></article>", "<div class='post has-comments'><h1>Head</h1><p>Short story.</p></div>"):
+        for below in (f"<div class=comments>{comments}</div>", f"<section id=comment-list><article class=comment-body>{comments}</article></section>", f"<div id=disqus_thread>{comments}</div>"):
+            page = f"<html><body><nav>Menu</nav>{article}{below}</body></html>"
+            assert pages.main_text(page, pages.vote(page)) == pages.main_text(page, None) == "Head\nShort story."
+    assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_headings_and_leads_beside_the_body_stay():
     body = "<p>" + "The story goes on and on. " * 8 + "</p>"
     inner = f"<div id=post-7><h1>Head</h1><p>A lead of some words.</p><div class=body>{body}</div></div>"
@@ -107,3 +116,15 @@ def test_tokens_of_sections(spark, rule):
             row = found[i]
             assert (row.n_tokens, row.n_outside, [s.n_tokens for s in row.sections]) == (len(tokens), outside, counts)
             assert [(s.start, s.end) for s in row.sections] == (spans or [])
+
+
+def test_tokens_around_long_white_space(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], attribution.RANKS), "rb") as file:
+        tokenizer = attribution.Tokenizer(file.read())
+    for gap in (" " * 5000, "\n" * 5000, " \n\t\u3000" * 1250):
+        for text in (f"one{gap}two", f"one{gap}", f"{gap}two", gap, f"a{gap}b{gap}!"):
+            assert tokenizer.encode(text) == tokenizer.encoding.encode_ordinary(text)
+    rows = [(1, "a" + " " * 2_000_000 + "b", "x", 1)] * 2 + [(2, "a b", "x", 1)]
+    found = attribution.count_tokens(spark.createDataFrame(rows, "doc_id long, text string, id string, spans int")).orderBy("doc_id").collect()
+    assert found[0] == found[1] and found[0].n_tokens > found[2].n_tokens == 2
+    assert attribution.count_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -90,3 +90,33 @@ def test_empty_table(spark):
 def test_searching_by_line_finds_what_a_search_of_the_whole_text_finds():
     text = "\n".join([*filter(None, TEXTS), "plain words", "", "\r", "Prof. Weber", "10.1.2.3", "x@y.example"])
     assert [m[0] for m in surrogates.mentions(text)] == [m[0] for m in surrogates.PATTERN.finditer(text)]
+
+
+def test_dates_decimals_book_numbers_and_counts_stay():
+    for text in ("Log 2024-01-10 12:30:45", "On 01.10.2024 12:30 or 20240110123045", "3.14159265358", "ISBN 978-3-16-148410-0, ISBN 0306406152, 9783161484100",
+                 "population 1 234 567 890 or 1,234,567,890", "Mr President spoke. The President left."):
+        assert surrogates.replace(text, KEY, {}) == (text, {})
+
+
+def test_numbers_of_several_shapes():
+    # Invented numbers.
+    numbers = ["+49 30 1234567", "030 1234567", "06 12 34 56 78", "(482) 555-7163", "482-555-7163", "138 1234 5678", "4111-1111-1111-1111", "3782 822463 10005"]
+    for number in numbers:
+        new, counts = surrogates.replace(f"Reach me: {number}.", KEY, {})
+        assert counts == {"number": 1} and number not in new
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Reach me: {number}.")
+
+
+def test_people_without_a_title():
+    # Invented people.
+    new, counts = surrogates.replace("My name is John Smith. Later Emma K. Wilson met Smith. My name is Zorblax.", KEY, {})
+    assert counts == {"person": 4} and not re.search("John|Smith|Emma|Wilson|Zorblax", new)
+    assert re.match(r"My name is ([\w-]+) (\w+)\. Later [\w-]+ [A-Z]\. \w+ met \2\. My name is ", new)
+
+
+def test_long_texts_repeated_rows_and_clashing_names(spark):
+    line = "Mail jo.doe12@mail.example.com now. "  # invented
+    rows = [(1, line * 50_000, "a", 1), (1, line * 50_000, "a", 1), (2, line, "b", 2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, body string, moved int")
+    found = surrogates.pseudonymize(documents, KEY).orderBy("doc_id").collect()
+    assert found[0] == found[1] and found[0].text == found[2].text * 50_000 and "jo.doe12" not in found[2].text
