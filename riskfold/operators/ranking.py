@@ -15,10 +15,16 @@ a column of billions of rows. ``exact_positions`` instead
 
 Only step 1 shuffles the data; the offsets are counted and broadcast unless there are very many groups.
 The number of slices is ``spark.sql.shuffle.partitions`` unless a caller gives one.
+
+``approximate_positions`` does without that shuffle where ranks may be off by a thousandth of the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +104,74 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, tie: str, nam
     hi = F.floor(F.col("_md_n") / 2)
     middle = ranked.where((F.col("_md_pos") == lo) | (F.col("_md_pos") == hi))
     return middle.groupBy(*group_cols).agg(F.avg(F.col(value).cast("double")).alias(name))
+
+
+#: Cut points of each column, and ranges of the key, that approximate ranks are counted between.
+CUTS, KEY_RANGES = 4000, 1000
+
+
+def approximate_positions(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Long table of ``key, column_name, rank, size``: about the position of each value in its column, without sorting.
+
+    Positions are zero-based, with ties in the order of the numeric ``key``, and at most 0.001 of ``size``
+    (the table's rows) from the exact ones. Equal positions are possible, but a larger value never has a smaller one.
+    NULL values have no rank.
+
+    A first pass takes quantiles of the columns and the key from mergeable sketches. A second counts the rows
+    at and between them. Values that many rows share are split by ranges of the key. The middle of a count is the rank of all its rows.
+    """
+    spark = df.sparkSession
+    rows = df.select(F.col(key), *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
+    names = rows.columns[1:]
+
+    def quantiles(column: str, n: int) -> Column:
+        return F.percentile_approx(column, [i / n for i in range(n + 1)], 100_000).alias(column)
+
+    sketched = rows.agg(F.count(F.lit(1)).alias("_n"), quantiles(key, KEY_RANGES), *[quantiles(c, CUTS) for c in names]).first()
+    ranges = np.unique(sketched[key] or [])
+    cuts, often = [], []
+    for name in names:
+        values, times = np.unique(np.array(sketched[name] or [], float), return_counts=True)
+        cuts.append(values)
+        often.append(times > 3)  # held by about a thousandth of the rows or more
+    shared = spark.sparkContext.broadcast((ranges, cuts, often))
+
+    def cells(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each column, the rows with a value and the number of the cell that each falls in, in rising order."""
+        ranges, cuts, often = shared.value
+        part = np.searchsorted(ranges, batch.iloc[:, 0].to_numpy())
+        for i, (points, split) in enumerate(zip(cuts, often)):
+            values = batch.iloc[:, i + 1].to_numpy(float)
+            known = np.flatnonzero(~np.isnan(values))
+            if len(known):
+                at = np.searchsorted(points, values[known])
+                inside = np.minimum(at, len(points) - 1)
+                equal = points[inside] == values[known]
+                yield i, known, (2 * at + equal) * (len(ranges) + 1) + np.where(equal & split[inside], part[known], 0)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, _, cell in cells(batch):
+                found, n = np.unique(cell, return_counts=True)
+                yield pd.DataFrame({"column": i, "cell": found, "n": n})
+
+    # The cells are bounded by the cut points and key ranges, whatever the number of rows.
+    counted = rows.mapInPandas(count, "column int, cell long, n long").groupBy("column", "cell").agg(F.sum("n").alias("n")).toPandas().sort_values(["column", "cell"])
+    middles = {}
+    for i, own in counted.groupby("column"):
+        n = own["n"].to_numpy()
+        middles[i] = own["cell"].to_numpy(), np.cumsum(n) - (n + 1) / 2
+    table = spark.sparkContext.broadcast(middles)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ranks = np.full((len(columns), len(batch)), np.nan)
+            for i, known, cell in cells(batch):
+                found, middle = table.value[i]
+                ranks[i, known] = middle[np.searchsorted(found, cell)]
+            for name, own in zip(columns, ranks):
+                yield pd.DataFrame({key: batch.iloc[:, 0], "column_name": name, "rank": own})
+
+    kind = rows.schema[key].dataType.simpleString()
+    placed = rows.mapInPandas(place, f"`{key}` {kind}, column_name string, rank double")
+    return placed.select(key, "column_name", F.nanvl("rank", F.lit(None).cast("double")).alias("rank"), F.lit(sketched["_n"]).cast("long").alias("size"))

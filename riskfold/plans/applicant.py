@@ -18,7 +18,7 @@ from riskfold.functions.columns import (divide, row_mean, row_product, row_std,
                                         sentinel_to_null)
 from riskfold.functions.normal import with_rank_gauss
 from riskfold.operators.aggregate import unpivot
-from riskfold.operators.ranking import exact_median, exact_positions
+from riskfold.operators.ranking import approximate_positions, exact_median, exact_positions
 from riskfold.session import job_folder
 from riskfold.sources.tables import KEY, SPLIT, applicants, read_table
 
@@ -268,10 +268,9 @@ def approx_income_median_by_organization(spark: SparkSession, data_dir: str, acc
 
 
 def approx_rank_gauss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-to-Gaussian scaling for very large tables.
+    """Rank-to-Gaussian scaling for very large tables, from ranks that are within 0.001 of the number of applicants.
 
-    The allowed rank error is 0.001 N, which is below one rank for fewer than 1,000 rows, and the
-    range-partitioned exact rank already avoids any single-task sort; so the exact ranks are used,
-    which meet the bound at every size.
+    The ranks come from quantile sketches and counts, so no column is sorted or shuffled.
     """
-    return rank_gauss(spark, data_dir)
+    ranked = approximate_positions(mean_impute(spark, data_dir), KEY, MATRIX_COLUMNS)
+    return with_rank_gauss(ranked, "rank", "size", "value").select(KEY, "column_name", "value")
