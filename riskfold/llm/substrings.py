@@ -7,7 +7,8 @@ A byte goes if a string of ``length`` bytes covers it that also starts in a docu
    Equal strings have equal hashes, wherever they are.
 2. The shards' sorted hashes are merged by binary search, which leaves those that several documents hold.
 3. The text of the runs that are left is dealt out by hash. Equal runs of one shard are settled there,
-   so a passage in very many documents is sent once a shard. Each receiver sorts all suffixes by
+   so a passage in very many documents is sent once a shard. Each receiver settles equal runs of different
+   shards as well. Where different runs of several documents share a hash, it sorts all their suffixes by
    refining ranks (Larsson and Sadakane: twice the length in every round) until suffixes with a common
    prefix of ``length`` bytes share a rank; the rank's smallest document keeps the string.
 4. The starts of strings to remove go back to their shards, where the covered bytes are cut out.
@@ -34,14 +35,21 @@ from riskfold.session import shared_root
 LENGTH, INNER = 50, 20
 #: Bytes of text in a shard; working on one takes about a hundred times as much memory.
 SHARD_BYTES = 1 << 20
+#: Starts of strings that are hashed at once.
+BLOCK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 _letters = np.random.default_rng(31).integers(1, 1 << 63, 256, np.uint64)
 
 
 def smallest_hashes(data: np.ndarray, length: int = LENGTH, inner: int = INNER) -> np.ndarray:
     """For each start of a string of ``length`` bytes the smallest hash of its substrings of ``inner`` bytes."""
-    if len(data) < length:
-        return np.empty(0, np.uint64)
+    found = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    for at in range(0, len(found), BLOCK):  # the steps between stay in the processor's cache
+        found[at : at + BLOCK] = _smallest_hashes(data[at : at + BLOCK + length - 1], length, inner)
+    return found
+
+
+def _smallest_hashes(data: np.ndarray, length: int, inner: int) -> np.ndarray:
     # Hash of a power-of-two length by doubling, then two overlapping ones for the full length.
     hashes, size = _letters[data], 1
     while 2 * size <= inner:
@@ -70,20 +78,44 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     return first[whole], last[whole], hashes[first[whole]], documents[whole]
 
 
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    order = np.argsort(values)
+    ordered = values[order]
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1]))) if len(values) else order
+    return ranks
+
+
 def prefix_ranks(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Equal numbers for suffixes with equal first ``length`` bytes, in their sorted order; only for starts with that many bytes."""
-    ranks, size = data.astype(np.int64), 1
+    size = min(8, length)
+    firsts = np.zeros(max(len(data) - size + 1, 0), np.uint64)  # the first bytes as one number
+    for i in range(size):
+        firsts = (firsts << np.uint64(8)) | data[i : i + len(firsts)]
+    ranks = _dense_ranks(firsts)
     while size < length:
         step = min(size, length - size)
-        pairs = ranks[: len(ranks) - step] * (int(ranks.max(initial=0)) + 1) + ranks[step:]
-        order = np.argsort(pairs)
-        ordered = pairs[order]
-        ranks = np.empty(len(pairs), np.int64)
-        ranks[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1]))) if len(pairs) else order
+        ranks = _dense_ranks(ranks[: max(len(ranks) - step, 0)] * (int(ranks.max(initial=0)) + 1) + ranks[step:])
         size += step
     return ranks
 
 
+def undecided(texts: list[bytes], hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs are copies of a smaller document's run, and which of the others need their suffixes compared.
+
+    Equal strings lie in runs of one hash, so a hash whose other runs are all of one document needs no comparison.
+    """
+    least: dict[bytes, int] = {}
+    for text, document in zip(texts, documents.tolist()):
+        least[text] = min(document, least.get(text, document))
+    copies = documents > np.array([least[text] for text in texts], np.int64)
+    left = np.flatnonzero(~copies)
+    left = left[np.argsort(hashes[left], kind="stable")]
+    first = np.flatnonzero(np.concatenate(([True], hashes[left][1:] != hashes[left][:-1])))
+    several = np.minimum.reduceat(documents[left], first) != np.maximum.reduceat(documents[left], first)
+    return copies, left[np.repeat(several, np.diff(np.append(first, len(left))))]
+
+
 def repeated_starts(texts: list[bytes], documents: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
     """For each text the starts of strings that a text of a smaller document also holds."""
     sizes = np.array([len(t) for t in texts])
@@ -194,7 +226,7 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
                 if not len(wanted) or not len(hashes):
                     continue
                 held = wanted[np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)] == short
-                first, last, hashes, owners = first[held], last[held], hashes[held], ids[owners[held]]
+                first, last, hashes, short, owners = first[held], last[held], hashes[held], short[held], ids[owners[held]]
                 whole = data.tobytes()
                 texts = [whole[a : b + length - 1] for a, b in zip(first.tolist(), last.tolist())]
                 least: dict[bytes, int] = {}
@@ -210,8 +242,8 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
                 for a, b in zip(cuts, cuts[1:]):
                     chosen_ones = order[a:b]
                     if own[chosen_ones[0]] >= 0:
-                        yield rows({"bucket": [own[chosen_ones[0]]], "shard": [row["shard"]], "starts": [_pack(np.stack([first[chosen_ones].astype(np.uint64), hashes[chosen_ones]]))], "ids": [_pack(owners[chosen_ones])],
-                                    "sizes": [_pack((last - first)[chosen_ones] + length - 1)], "text": [zstandard.compress(b"".join(texts[i] for i in chosen_ones), 3)]}, kinds)
+                        yield rows({"bucket": [own[chosen_ones[0]]], "shard": [row["shard"]], "starts": [_pack(np.stack([first[chosen_ones].astype(np.uint32), short[chosen_ones]]))], "ids": [_pack(owners[chosen_ones])],
+                                    "sizes": [_pack(((last - first)[chosen_ones] + length - 1).astype(np.uint32))], "text": [zstandard.compress(b"".join(texts[i] for i in chosen_ones), 3)]}, kinds)
 
     kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
     parts = shards.join(shared, "shard").mapInArrow(cut, "bucket int, shard string, starts binary, ids binary, sizes binary, text binary")
@@ -224,8 +256,8 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
             if row["ids"] is None:
                 found[number].append(_unpack(row["starts"], np.int64).reshape(2, -1))
                 continue
-            places, own = _unpack(row["starts"], np.uint64).reshape(2, -1)
-            sizes, text = _unpack(row["sizes"], np.int64), zstandard.decompress(row["text"])
+            places, own = _unpack(row["starts"], np.uint32).reshape(2, -1)
+            sizes, text = _unpack(row["sizes"], np.uint32).astype(np.int64), zstandard.decompress(row["text"])
             ends = np.cumsum(sizes)
             texts += [text[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
             origin.append(np.full(len(sizes), number))
@@ -235,8 +267,12 @@ def remove_repeated(documents: DataFrame, *, id_column: str = "doc_id", text_col
         order, groups, begin = np.empty(0, int), np.empty(0, int), 0
         if texts:
             origin, starts, hashes, ids = map(np.concatenate, (origin, starts, hashes, ids))
-            order = np.argsort(hashes, kind="stable")
-            groups = np.append(np.flatnonzero(np.diff(hashes[order])) + 1, len(order))
+            copies, order = undecided(texts, hashes, ids)
+            gone = np.stack([starts, starts + np.array([len(t) for t in texts]) - length + 1])[:, copies]
+            cuts = np.searchsorted(origin[copies], np.arange(table.num_rows + 1))  # texts are in the order of their rows
+            for own, a, b in zip(found, cuts, cuts[1:]):
+                own.append(gone[:, a:b])
+            groups = np.append(np.flatnonzero(np.diff(hashes[order])) + 1, len(order)) if len(order) else groups
         total = np.cumsum([len(texts[i]) for i in order])
         for end in groups.tolist():  # hashes are taken together up to about a megabyte of text
             if end < len(order) and total[end - 1] - (total[begin - 1] if begin else 0) < 1 << 20:

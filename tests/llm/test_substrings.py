@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from riskfold.llm import substrings
 from tests.llm.test_text_rules import invented_texts
 
@@ -37,3 +39,18 @@ def test_repeated_passages(spark):
 
 def test_empty_table(spark):
     assert substrings.remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_different_runs_of_several_documents_are_compared():
+    texts = [b"same", b"same", b"alone", b"left", b"right", b"right"]
+    copies, order = substrings.undecided(texts, np.array([5, 5, 9, 7, 7, 7], np.uint64), np.array([4, 2, 3, 1, 6, 8]))
+    assert copies.tolist() == [True, False, False, False, False, True]
+    assert order.tolist() == [3, 4]
+
+
+def test_prefix_ranks_follow_the_order_of_suffixes():
+    data = b"to be or not to be or to be"
+    for length in (1, 3, 8, 9, 12, 20, 40):
+        prefixes = [data[i : i + length] for i in range(len(data) - length + 1)]
+        places = {p: i for i, p in enumerate(sorted(set(prefixes)))}
+        assert substrings.prefix_ranks(np.frombuffer(data, np.uint8), length).tolist() == [places[p] for p in prefixes]
