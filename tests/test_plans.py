@@ -44,3 +44,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_ranks_do_not_sort_a_column_in_one_task(spark, sf0001, name):
     plan = _plan(JVM_ONLY[name](spark, sf0001))
     assert "SinglePartition" not in plan
+
+
+def test_few_versions_take_little_memory(spark, sf0001):
+    plan = _plan(statistics.approx_distinct_instalment_versions(spark, sf0001))
+    assert "approx_count_distinct" not in plan and "hll_sketch" in plan  # the former holds 13 kB for every applicant
