@@ -49,3 +49,9 @@ def test_ranks_do_not_sort_a_column_in_one_task(spark, sf0001, name):
 def test_few_versions_take_little_memory(spark, sf0001):
     plan = _plan(statistics.approx_distinct_instalment_versions(spark, sf0001))
     assert "approx_count_distinct" not in plan and "hll_sketch" in plan  # the former holds 13 kB for every applicant
+
+
+def test_noise_donors_are_joined_by_a_shuffle_without_the_other_cells(spark, sf0001):
+    plan = encodings.swap_noise(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=" in plan or "rightHint=" in plan, plan  # else the matrix is broadcast when Spark underrates its size
+    assert "Union" in plan
