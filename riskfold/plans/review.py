@@ -143,6 +143,16 @@ def scale_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return cells
 
 
+def with_lent_features(rows: DataFrame) -> DataFrame:
+    """Every row with ``lent``, the features of the row of its fold that it is paired with."""
+    takes, gives = (exact_positions(rows.select("fold", F.col("key").alias(name), seeded_hash(seed, "key").alias("order")), ["fold"], ["order", name], name="place").drop("order")
+                    for seed, name in ((1, "key"), (2, "donor")))
+    lent = rows.select(F.col("key").alias("donor"), F.col("features").alias("lent"))
+    # Spark takes an array for a single value: without the hints it would broadcast the features of all rows.
+    pairs = takes.join(gives, ["fold", "place"]).select("key", "donor").hint("merge")
+    return rows.join(pairs, "key").join(lent.hint("merge"), "donor").select("features", "lent", "fold", "key", "label")
+
+
 def shuffled_aucs(rows: DataFrame, names: list[str], folds: int, boosting: BoostingConfig) -> DataFrame:
     """Held-out AUC of cross-validated trees, and the same after one feature's values changed places within each fold.
 
@@ -151,10 +161,7 @@ def shuffled_aucs(rows: DataFrame, names: list[str], folds: int, boosting: Boost
     """
     rows = rows.checkpoint()
     forest = fit(rows.withColumn("folds", F.array("fold")), [(0, k) for k in range(folds)], boosting)
-    takes, gives = (exact_positions(rows.select("fold", F.col("key").alias(name), seeded_hash(seed, "key").alias("order")), ["fold"], ["order", name], name="place").drop("order")
-                    for seed, name in ((1, "key"), (2, "donor")))
-    lent = rows.select(F.col("key").alias("donor"), F.col("features").alias("lent"))
-    paired = rows.join(takes.join(gives, ["fold", "place"]).select("key", "donor"), "key").join(lent, "donor").select("features", "lent", "fold", "key", "label")
+    paired = with_lent_features(rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

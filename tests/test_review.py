@@ -69,3 +69,12 @@ def test_scaled_matrix_of_all_tables(spark, sf0001, scratch_dir):
     assert cells.count() == matrix.count() * len(columns)
     sample = cells.where("column_name = 'prev_count'").join(matrix, ["SK_ID_CURR", "split"])
     assert sample.where(~F.col("value").eqNullSafe(F.col("prev_count"))).count() == 0
+
+
+def test_features_are_lent_by_a_shuffle_whatever_their_number(spark):
+    table = spark.range(60).selectExpr("id as key", "int(id % 2) as label", "int(id % 3) as fold", "transform(sequence(1, 50), i -> double(id)) as features").checkpoint()
+    paired = review.with_lent_features(table)
+    assert paired._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") >= 2
+    found = paired.collect()
+    assert sorted(r.key for r in found) == sorted(r.lent[0] for r in found) == list(range(60))
+    assert all(r.features[0] == r.key and r.lent[0] % 3 == r.fold for r in found)
