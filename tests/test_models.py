@@ -102,3 +102,17 @@ def test_models_learn_from_every_column_of_a_stored_feature_table(spark, scratch
 def test_training_rounds_end_at_the_epochs_to_probe():
     assert ae.rounds(12, 5, {0, 1, 11}) == [[0], [1], [2, 3, 4, 5, 6], [7, 8, 9, 10, 11]]
     assert ae.rounds(0, 5) == []
+
+
+def test_a_probe_encodes_the_rows_twice_at_most(spark):
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encode(batches):
+        for batch in batches:
+            encoded.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(i, "train", i % 2, [i % 2 + i % 7 / 10, 1.0]) for i in range(210)], "SK_ID_CURR long, split string, TARGET int, activations array<float>")
+    assert modelling.probe_auc(rows.mapInPandas(encode, rows.schema)) == 1
+    assert encoded.value <= 2 * 210
+    assert modelling.probe_auc(rows.limit(0)) is None
