@@ -9,6 +9,7 @@ table name and the list of reasons. Outputs are overwritten, so a rerun replaces
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 from riskfold.session import job_folder
 from riskfold.sources.tables import RAW_TABLES, declared_schema, table_path
 
+#: Tables that are validated at the same time, and copies of one row that are written together.
+TABLES_AT_ONCE = 4
+COPIES_AT_ONCE = 10_000
+
 # Own key of each table (None: the table has no key of its own).
 OWN_KEYS = {
     "application_train": "SK_ID_CURR", "application_test": "SK_ID_CURR", "sample_submission": "SK_ID_CURR",
@@ -64,19 +69,17 @@ def _keys(df: DataFrame, column: str) -> DataFrame:
 
 
 def validate(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Every row of ``df`` with ``_reasons``: why it is bad (empty when it is good).
+    """Every different row of ``df`` once, with ``_copies``, how often it occurs, and ``_reasons``: why it is bad (empty when it is good).
 
-    Exact copies are found without collapsing them: each row gets an id, the smallest id per
-    group of equal rows is aggregated (partial aggregation absorbs a group holding a large share
-    of the table) and joined back, and every copy but the first is marked. The join and the
-    reference lookups are shuffle joins that adaptive execution splits when one key is hot.
+    Rows are counted in one aggregation, whose partial step absorbs a row repeated through a large
+    share of the table. The reference lookups are shuffle joins that adaptive execution splits when
+    one key is hot.
     """
     cols = df.columns
-    rows = df.withColumn("_id", F.monotonically_increasing_id())
-    firsts = rows.groupBy(*cols).agg(F.min("_id").alias("_first"))
-    firsts = firsts.select(*[F.col(c).alias(f"_f_{i}") for i, c in enumerate(cols)], "_first")
-    cond = [rows[c].eqNullSafe(firsts[f"_f_{i}"]) for i, c in enumerate(cols)]
-    rows = rows.join(firsts, cond, "inner").select(*cols, "_id", "_first")
+    # Grouping turns minus zero into zero, so fractions are taken from a row as it was read.
+    fractions = [c for c, kind in df.dtypes if kind in ("double", "float")]
+    rows = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(f"_read_{c}") for c in fractions])
+            .select(*[F.col(f"_read_{c}").alias(c) if c in fractions else F.col(c) for c in cols], "_copies"))
     reasons = []
     own = OWN_KEYS.get(name)
     if own:
@@ -93,8 +96,25 @@ def validate(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFram
         keys = keys.select(F.col("_pk").alias(f"_pk{i}"), F.lit(True).alias(marker))
         rows = rows.join(keys, rows[column] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(marker).isNull(), F.lit(f"unknown {column}")))
-    reasons.append(F.when(F.col("_id") != F.col("_first"), F.lit("exact copy")))
-    return rows.withColumn("_reasons", F.array_compact(F.array(*reasons))).select(*cols, "_reasons")
+    found = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
+    return rows.select(*cols, "_copies", found.alias("_reasons"))
+
+
+def bad_rows(checked: dict[str, DataFrame]) -> DataFrame:
+    """The bad rows of all validated tables as JSON with their reasons: every copy of a bad row, and all but the first of a good one."""
+    bad = reduce(DataFrame.unionByName, [
+        rows.where((F.size("_reasons") > 0) | (F.col("_copies") > 1)).select(
+            F.lit(name).alias("table_name"), F.to_json(F.struct(*[F.col(c) for c in rows.columns if c not in ("_copies", "_reasons")])).alias("row"),
+            "_reasons", "_copies")
+        for name, rows in checked.items()])
+    first = F.when(F.size("_reasons") > 0, F.lit(1)).otherwise(F.lit(2)).cast("bigint")
+    # The copies of a row are dealt out in blocks, so that no task writes all copies of a frequent one.
+    blocks = bad.withColumn("_from", F.explode(F.sequence(first, "_copies", F.lit(COPIES_AT_ONCE).cast("bigint"))))
+    blocks = blocks.repartition(bad.sparkSession.sparkContext.defaultParallelism)
+    last = F.least(F.col("_from") + F.lit(COPIES_AT_ONCE - 1), F.col("_copies"))
+    copies = blocks.withColumn("_copy", F.explode(F.sequence("_from", last)))
+    reasons = F.when(F.col("_copy") > 1, F.array_append("_reasons", F.lit("exact copy"))).otherwise(F.col("_reasons"))
+    return copies.select("table_name", "row", reasons.alias("reasons"))
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,20 +124,19 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = job_folder(spark, "ingest", out_dir)
     tables = {name: read_declared(spark, data_dir, name) for name in RAW_TABLES}
-    quarantine_parts = []
-    for name in RAW_TABLES:
-        df = tables[name]
-        checked = validate(name, df, tables)
+
+    def store(name: str) -> DataFrame:
         stored = f"{root}/checked/{name}"
-        checked.write.mode("overwrite").parquet(stored)
+        validate(name, tables[name], tables).write.mode("overwrite").parquet(stored)
         checked = spark.read.parquet(stored)
-        checked.where(F.size("_reasons") == 0).select(*df.columns).write.mode("overwrite").parquet(
+        checked.where(F.size("_reasons") == 0).select(*tables[name].columns).write.mode("overwrite").parquet(
             f"{root}/clean/{name}")
-        payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        quarantine_parts.append(checked.where(F.size("_reasons") > 0).select(
-            F.lit(name).alias("table_name"), payload.alias("row"), F.col("_reasons").alias("reasons")))
-    quarantine = reduce(lambda a, b: a.unionByName(b), quarantine_parts)
-    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/quarantine")
+        return checked
+
+    # Small tables fill the cores that the last tasks of large ones leave free.
+    with ThreadPoolExecutor(max_workers=TABLES_AT_ONCE) as pool:
+        checked = dict(zip(RAW_TABLES, pool.map(store, RAW_TABLES)))
+    bad_rows(checked).write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/quarantine")
     read_counts = reduce(lambda a, b: a.unionByName(b), [
         tables[name].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(name).alias("table_name"), "rows_read")
         for name in RAW_TABLES])

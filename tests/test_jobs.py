@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,21 @@ def test_ingest_counts_add_up(spark, scratch_dir):
         assert r["rows_quarantined"] >= dups[name]
 
 
+def test_ingest_finds_copies_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "COPIES_AT_ONCE", 2)
+    people = spark.createDataFrame([(1,)], "SK_ID_CURR bigint")
+    tables = {"application_train": people, "application_test": people.limit(0)}
+    rows = [(10, 1, -0.0)] * 6 + [(11, 1, None), (12, 1, 0.5), (12, 1, 0.5), (13, 2, 1.5), (13, 2, 1.5), (None, 1, 2.5)]
+    checked = ingest.validate("bureau", spark.createDataFrame(rows, "SK_ID_BUREAU bigint, SK_ID_CURR bigint, debt double"), tables)
+    good = checked.where("size(_reasons) = 0").collect()
+    assert sorted((r.SK_ID_BUREAU, r._copies, str(r.debt)) for r in good) == [(10, 6, "-0.0"), (11, 1, "None"), (12, 2, "0.5")]
+    found = Counter((json.loads(r.row).get("SK_ID_BUREAU"), *r.reasons) for r in ingest.bad_rows({"bureau": checked}).collect())
+    assert found == {(10, "exact copy"): 5, (12, "exact copy"): 1, (13, "unknown SK_ID_CURR"): 1,
+                     (13, "unknown SK_ID_CURR", "exact copy"): 1, (None, "null SK_ID_BUREAU"): 1}
+    # Sorting whole rows to join them with their own copies takes most of the time on a large table.
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_ingest_rejects_a_mistyped_column(spark, scratch_dir):
     # A made-up table whose key has the wrong type.
     bad = f"{scratch_dir}/bad"
